@@ -63,6 +63,19 @@ def document_landing_audit(spark: SparkSession, base_dir: str,
     return rows
 
 
+def unexpected_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files that no manifest row expects (path and size)."""
+    _, unexpected = documents.landing_audit(manifest(spark, base_dir), landed(spark, base_dir),
+                                            DEFAULT_RUN_TS)
+    return unexpected
+
+
+def manifest_files_not_landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful manifest rows whose file is not among the landed files."""
+    _, missing = documents.successful_sources(manifest(spark, base_dir), landed(spark, base_dir))
+    return missing.select("filename", "url", "local_path").distinct()
+
+
 def raw_docs_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents_of(spark, base_dir)
 

@@ -56,6 +56,14 @@ def indicators_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def survey_payload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survey responses that give no indicator rows, with the reason: a null payload,
+    malformed JSON, or a header with no data row."""
+    from strata.sources.survey import payload_rows
+    _, rejects = payload_rows(table_scan(spark, base_dir, "acs_responses"))
+    return rejects
+
+
 def load_outcome_bronze(spark: SparkSession, landing_path: str,
                         run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Landed outcome CSV files (with a header) read with the source column types and
