@@ -37,18 +37,15 @@ def is_pdf_path(col: Column | str) -> Column:
 
 def manifest_gate(manifest: DataFrame) -> DataFrame:
     """Attempts, successes and errors over all manifest rows, the sorted distinct names
-    of files with an error row, and ``passed`` when there is no error."""
-    failed = (manifest.where(F.col("status") == "error").select("filename").distinct()
-              .agg(F.array_sort(F.collect_list("filename")).alias("failed_files")))
-    counts = manifest.agg(
+    of files with an error row, and ``passed`` when there is no error. One global
+    aggregate; the set of failed names is deduplicated map-side."""
+    error = F.col("status") == "error"
+    return manifest.agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.count_if(F.col("status") == "success").cast("bigint").alias("successes"),
-        F.count_if(F.col("status") == "error").cast("bigint").alias("errors"))
-    # Both sides are single-row global aggregates.
-    return counts.crossJoin(failed).select(
-        "attempts", "successes", "errors",
-        F.coalesce("failed_files", F.array().cast("array<string>")).alias("failed_files"),
-        (F.col("errors") == 0).alias("passed"))
+        F.count_if(error).cast("bigint").alias("errors"),
+        F.array_sort(F.collect_set(F.when(error, F.col("filename")))).alias("failed_files"),
+    ).withColumn("passed", F.col("errors") == 0)
 
 
 def landing_audit(manifest: DataFrame, files: DataFrame,
@@ -131,31 +128,36 @@ def document_table(sources: DataFrame, files: DataFrame, run_ts: datetime) -> Da
         F.lit(iso_utc(run_ts)).alias("ingested_at_utc"))
 
 
-def strip_boilerplate(files: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Page text without chrome elements and without lines repeated across pages.
-
-    Script, style, nav, header and footer elements are removed; each remaining line is
-    cleaned (tags to spaces, references decoded, whitespace collapsed, stripped) and
-    empty lines dropped. A line found on at least ``min_share`` of the HTML files is
-    boilerplate. Line frequencies are counted on distinct ``(line, file)`` pairs with
-    a map-side combined count, so a line present on every page is no hot spot; the
-    (small) set of boilerplate lines is joined back by line text.
+def page_lines(files: DataFrame) -> DataFrame:
+    """Cleaned non-chrome lines of every HTML file: ``path`` and ``lines`` in order.
+
+    Script, style, nav, header and footer elements are removed; the text is split at
+    LF and each line has tags turned to spaces, references decoded, whitespace
+    collapsed and ends stripped (empty lines stay in the array).
     """
     html = files.where(~is_pdf_path("path")).select(
         "path", F.regexp_replace(decode_utf8("content"), CHROME_ELEMENTS, "").alias("body"))
-    raw_lines = F.split(F.col("body"), "\n")
-    tagless = F.transform(raw_lines, lambda s: tags_to_space(s))
+    tagless = F.transform(F.split(F.col("body"), "\n"), lambda s: tags_to_space(s))
     cleaned = F.transform(html_unescape_all(tagless),
                           lambda s: strip_unicode(collapse_unicode_space(s)))
-    pages = html.select("path", cleaned.alias("lines"))
+    return html.select("path", cleaned.alias("lines"))
+
+
+def strip_boilerplate_lines(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Drop from each page the lines found on at least ``min_share`` of all pages.
+
+    Line frequencies are counted on distinct ``(line, path)`` pairs with a map-side
+    combined count, so a line present on every page is no hot spot. The boilerplate
+    set is small by construction (at most the mean number of lines per page divided by
+    ``min_share``) and is joined back by line text; kept lines are reassembled per page
+    in their original order.
+    """
+    n_pages = pages.count()
     lines = pages.select("path", F.posexplode("lines").alias("pos", "line")) \
         .where(F.col("line") != "")
-
-    n_files = pages.agg(F.count(F.lit(1)).alias("n_files"))
     spread = (lines.select("line", "path").distinct()
               .groupBy("line").agg(F.count(F.lit(1)).alias("files")))
-    boiler = (spread.crossJoin(n_files)  # n_files is a single-row aggregate
-              .where(F.col("files") >= F.lit(min_share) * F.col("n_files"))
+    boiler = (spread.where(F.col("files") >= F.lit(min_share * n_pages))
               .select("line", F.lit(True).alias("boiler")))
     marked = lines.join(boiler, "line", "left")
     per_page = marked.groupBy("path").agg(
@@ -170,6 +172,11 @@ def strip_boilerplate(files: DataFrame, min_share: float = 0.1) -> DataFrame:
         F.coalesce("removed_lines", F.lit(0)).cast("int").alias("removed_lines"))
 
 
+def strip_boilerplate(files: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Page text without chrome elements and without lines repeated across pages."""
+    return strip_boilerplate_lines(page_lines(files), min_share)
+
+
 def document_gate(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     """Documents that must stop the lane: empty text, or otherwise no chunk."""
     chunked = chunks.select("doc_id").distinct()
@@ -180,8 +187,11 @@ def document_gate(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def corpus_profile(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Documents, chunks, and distinct documents among the chunks."""
-    d = docs.agg(F.count(F.lit(1)).cast("bigint").alias("documents"))
-    c = chunks.agg(F.count(F.lit(1)).cast("bigint").alias("chunks"),
-                   F.countDistinct("doc_id").cast("bigint").alias("docs_with_chunks"))
-    return d.crossJoin(c)  # two single-row aggregates
+    """Documents, chunks, and distinct documents among the chunks, in one aggregate
+    over the two tables stacked with a tag."""
+    stacked = docs.select(F.lit("d").alias("_t"), F.lit(None).cast("string").alias("doc_id")) \
+        .unionByName(chunks.select(F.lit("c").alias("_t"), "doc_id"))
+    return stacked.agg(
+        F.count_if(F.col("_t") == "d").cast("bigint").alias("documents"),
+        F.count_if(F.col("_t") == "c").cast("bigint").alias("chunks"),
+        F.countDistinct("doc_id").cast("bigint").alias("docs_with_chunks"))

@@ -61,6 +61,23 @@ def aligned_population(silver: DataFrame, gold: DataFrame, measure: str) -> Data
     return silver.where(F.col("measure_id") == measure).join(keys, "county_fips", "left_semi")
 
 
+def _tagged_values(gold: DataFrame, silver: DataFrame, measure: str) -> DataFrame:
+    """Gold rows and aligned Silver rows of ``measure`` stacked with a side tag, so both
+    averages come from one aggregate."""
+    key_null = (F.col("county_fips").isNull() | F.col("measure_id").isNull()
+                | F.col("data_value").isNull() | F.col("poverty_pct").isNull())
+    g = gold.select(F.lit("g").alias("_side"), "measure_id", "data_value",
+                    key_null.alias("_key_null"))
+    s = aligned_population(silver, gold, measure).select(
+        F.lit("s").alias("_side"), "measure_id", "data_value", F.lit(False).alias("_key_null"))
+    return g.unionByName(s)
+
+
+def _side_avg(side: str, measure: str):
+    return F.round(F.avg(F.when((F.col("_side") == side) & (F.col("measure_id") == measure),
+                                F.col("data_value"))), 6)
+
+
 def reconcile_average(gold: DataFrame, silver: DataFrame, measure: str = "DIABETES",
                       tol: float = 1e-4) -> DataFrame:
     """Compare the Gold average of ``measure`` with its aligned Silver average.
@@ -68,13 +85,10 @@ def reconcile_average(gold: DataFrame, silver: DataFrame, measure: str = "DIABET
     Both averages are rounded to 6 places; ``passed`` when their absolute difference
     is at most ``tol`` or either average is null (an unknown measure).
     """
-    g = gold.where(F.col("measure_id") == measure).agg(
-        F.round(F.avg("data_value"), 6).alias("gold_avg"))
-    s = aligned_population(silver, gold, measure).agg(
-        F.round(F.avg("data_value"), 6).alias("silver_avg"))
+    avgs = _tagged_values(gold, silver, measure).agg(
+        _side_avg("g", measure).alias("gold_avg"), _side_avg("s", measure).alias("silver_avg"))
     diff = F.abs(F.col("gold_avg") - F.col("silver_avg"))
-    # Both sides are single-row global aggregates, so this cross join pairs 1 x 1 rows.
-    return g.crossJoin(s).select(
+    return avgs.select(
         F.lit(measure).alias("measure_id"),
         "gold_avg", "silver_avg",
         diff.alias("avg_diff"),
@@ -85,27 +99,27 @@ def reconcile_average(gold: DataFrame, silver: DataFrame, measure: str = "DIABET
 def gold_validation(gold: DataFrame, silver: DataFrame, run_ts: datetime,
                     measure: str = "DIABETES", tol: float = 1e-4) -> DataFrame:
     """One typed Gold audit row: size, null key metrics, the reconciled average of
-    ``measure`` and PASS or FAIL."""
-    key_null = (F.col("county_fips").isNull() | F.col("measure_id").isNull()
-                | F.col("data_value").isNull() | F.col("poverty_pct").isNull())
-    sizes = gold.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_total"),
-        F.count_if(key_null).cast("bigint").alias("rows_null_key_metrics"),
-    )
-    rec = reconcile_average(gold, silver, measure, tol)
+    ``measure`` and PASS or FAIL, from one aggregate."""
+    gold_row = F.col("_side") == "g"
+    stats = _tagged_values(gold, silver, measure).agg(
+        F.count_if(gold_row).cast("bigint").alias("rows_total"),
+        F.count_if(gold_row & F.col("_key_null")).cast("bigint").alias("rows_null_key_metrics"),
+        _side_avg("g", measure).alias("gold_avg"),
+        _side_avg("s", measure).alias("silver_avg"))
+    diff = F.abs(F.col("gold_avg") - F.col("silver_avg"))
     status = (
         F.when(F.col("rows_total") == 0, "FAIL")
         .when(F.col("rows_null_key_metrics") > 0, "FAIL")
-        .when(F.col("avg_diff") > tol, "FAIL")
+        .when(diff > tol, "FAIL")
         .otherwise("PASS")
     )
-    return sizes.crossJoin(rec).select(
+    return stats.select(
         F.lit("gold").alias("layer"),
         F.lit("health_equity_stats").alias("dataset"),
         "rows_total", "rows_null_key_metrics",
         F.col("gold_avg").cast("double").alias("gold_diabetes_avg"),
         F.col("silver_avg").cast("double").alias("silver_diabetes_avg"),
-        F.col("avg_diff").cast("double").alias("diabetes_avg_diff"),
+        diff.cast("double").alias("diabetes_avg_diff"),
         status.alias("status"),
         F.lit(run_ts).cast("timestamp").alias("run_ts"),
     )

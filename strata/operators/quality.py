@@ -222,13 +222,14 @@ def type_check(df: DataFrame, required: Sequence[tuple[str, str]]) -> DataFrame:
     base = spark.createDataFrame(rows, "ord int, column_name string, expected_type string, present boolean")
     if counts is None:
         failed = F.when(F.col("present"), F.lit(0)).cast("bigint")
-        return base.select("column_name", "expected_type", "present",
-                           failed.alias("failed_casts")).orderBy(F.lit(1))
+        return base.orderBy("ord").select("column_name", "expected_type", "present",
+                                          failed.alias("failed_casts"))
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias("failed"))
         for n, t in required if n in df.columns and t != "string"
     ])).alias("s")).select("s.column_name", "s.failed")
-    joined = base.join(F.broadcast(stacked), "column_name", "left")
+    # One row per required column on each side.
+    joined = base.join(stacked, "column_name", "left")
     return joined.select(
         "column_name", "expected_type", "present",
         F.when(F.col("present"), F.coalesce(F.col("failed"), F.lit(0)))

@@ -89,7 +89,11 @@ def html_text_actual(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.strip_boilerplate(landed(spark, base_dir))
+    """Page text without boilerplate; the cleaned lines are written once and read by
+    both passes (line frequencies, then filtering)."""
+    lake = lakehouse(spark, base_dir)
+    pages = lake.overwrite(documents.page_lines(landed(spark, base_dir)), "page_lines")
+    return documents.strip_boilerplate_lines(pages)
 
 
 def chunk_recursive(spark: SparkSession, base_dir: str) -> DataFrame:
