@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,8 +254,17 @@ def structured_refresh(spark: SparkSession, base_dir: str,
     report = lake.overwrite(bronze_gate_report(spark, inputs), "bronze_gate_report")
     enforce(report, F.col("passed"), "Bronze gate")
 
-    silver = _write_silver(lake, inputs)
-    lake.append(silver_metrics(inputs), "dq_silver_runs")
+    # Clean rows, quarantined rows and the run metrics all derive from the flagged
+    # rows: keep them (memory, spilling to disk) so that Bronze is read once. A lost
+    # block is recomputed from the scan.
+    flagged = [inputs.outcomes_flagged.persist(StorageLevel.MEMORY_AND_DISK),
+               inputs.indicators_flagged.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        silver = _write_silver(lake, inputs)
+        lake.append(silver_metrics(inputs), "dq_silver_runs")
+    finally:
+        for df in flagged:
+            df.unpersist()
 
     gold = lake.overwrite(
         gold_ops.gold_fact(silver["silver_outcomes"], silver["silver_indicators"]),
