@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.ids import stable_id
+from strata.functions.partitions import spread_for_text_work
 from strata.functions.text import (
     CHROME_ELEMENTS, collapse_unicode_space, decode_utf8, html_tag_text,
     html_unescape_all, html_visible_text, strip_unicode, tags_to_space,
@@ -92,14 +93,14 @@ def successful_sources(manifest: DataFrame, files: DataFrame) -> tuple[DataFrame
 
 def html_text_clean(files: DataFrame) -> DataFrame:
     """Visible text of every HTML file (paths not ending in '.pdf', any case)."""
-    html = files.where(~is_pdf_path("path"))
+    html = spread_for_text_work(files.where(~is_pdf_path("path")).select("path", "content"))
     return html.select("path", html_visible_text(decode_utf8("content")).alias("text"))
 
 
 def html_text_actual(files: DataFrame) -> DataFrame:
     """Text of every HTML file with tags turned to spaces and references decoded,
     keeping script bodies and inner whitespace."""
-    html = files.where(~is_pdf_path("path"))
+    html = spread_for_text_work(files.where(~is_pdf_path("path")).select("path", "content"))
     return html.select("path", html_tag_text(decode_utf8("content")).alias("text"))
 
 
@@ -110,7 +111,7 @@ def document_table(sources: DataFrame, files: DataFrame, run_ts: datetime) -> Da
     as a fallback for a real text extractor upstream. ``doc_id`` hashes (url, filename).
     """
     src = sources.withColumn("path", F.concat(F.lit("file:"), "local_path"))
-    joined = src.join(files.select("path", "content"), "path", "inner")
+    joined = spread_for_text_work(src.join(files.select("path", "content"), "path", "inner"))
     pdf = is_pdf_path("filename")
     text = F.when(pdf, strip_unicode(decode_utf8("content", normalize_newlines=False))) \
         .otherwise(html_visible_text(decode_utf8("content")))
@@ -135,7 +136,7 @@ def page_lines(files: DataFrame) -> DataFrame:
     LF and each line has tags turned to spaces, references decoded, whitespace
     collapsed and ends stripped (empty lines stay in the array).
     """
-    html = files.where(~is_pdf_path("path")).select(
+    html = spread_for_text_work(files.where(~is_pdf_path("path")).select("path", "content")).select(
         "path", F.regexp_replace(decode_utf8("content"), CHROME_ELEMENTS, "").alias("body"))
     tagless = F.transform(F.split(F.col("body"), "\n"), lambda s: tags_to_space(s))
     cleaned = F.transform(html_unescape_all(tagless),

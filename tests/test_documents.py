@@ -116,6 +116,7 @@ def _docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id string, content string, source_url string, source_path string")
 
 
+# Made up for the test: blank, null, non-ASCII and separator-only texts.
 ODD_TEXTS = [
     "abcdefghijklmnopqrstuvwxy", "   ", "", None, "aa\nbbb ccc ddd eee\nff",
     "One two. Three four. Five.", "　full-width　space　" * 30,
@@ -171,6 +172,7 @@ def test_chunk_table_laws(spark, sf001):
 
 
 def test_html_examples(spark):
+    # Made up for the test, including deliberately invalid UTF-8 bytes.
     pages = [
         ("file:/a.html", b"<script>x=1</script><p>A &amp; B</p>"),
         ("file:/b.html", b"&lt;b&gt;hi"),
@@ -225,6 +227,7 @@ def test_raw_docs_table(spark, sf001):
 
 
 def test_strip_boilerplate_removes_shared_lines(spark):
+    # Made-up pages sharing a navigation block and a footer line.
     nav = "<nav>Home | About</nav>"
     pages = [(f"file:/p{i}.html",
               f"{nav}\n<div>Site footer line</div>\n<p>unique {i}</p>\n<p>unique {i}</p>".encode())
