@@ -37,6 +37,9 @@ REQUIRED_OUTCOME_TYPES = [
     ("Data_Value", "double"),
 ]
 
+# The Gold fact, stored partitioned by measure.
+GOLD_TABLE = "gold_health_equity"
+
 FRESHNESS_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FRESHNESS_MAX_AGE = timedelta(days=30)
 
@@ -198,11 +201,17 @@ def gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and overwrite the Gold fact; its profile is written beside it."""
     inputs = structured_inputs(spark, base_dir)
     lake = lakehouse(spark, base_dir)
-    gold = lake.overwrite(inputs.gold, "gold_health_equity")
+    gold = lake.overwrite(inputs.gold, GOLD_TABLE, partition_by=["measure_id"])
     lake.overwrite(gold_ops.gold_profile(gold), "gold_profile")
     return gold
 
 
+def stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Gold table last written by ``gold_refresh`` or ``structured_refresh``; the
+    dashboard operators run on it directly, and a measure filter reads one folder."""
+    return lakehouse(spark, base_dir).read(GOLD_TABLE)
+
+
 def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Validate Gold and append the typed audit row to the Gold audit log.
 
@@ -268,7 +277,7 @@ def structured_refresh(spark: SparkSession, base_dir: str,
 
     gold = lake.overwrite(
         gold_ops.gold_fact(silver["silver_outcomes"], silver["silver_indicators"]),
-        "gold_health_equity")
+        GOLD_TABLE, partition_by=["measure_id"])
     lake.overwrite(gold_ops.gold_profile(gold), "gold_profile")
     audit_row = lake.overwrite(
         gold_ops.gold_validation(gold, silver["silver_outcomes"], run_ts),

@@ -13,6 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Python text steps receive whole documents (up to about a megabyte each); smaller
+    # Arrow batches bound the memory of one batch.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
 }
 
 

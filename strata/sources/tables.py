@@ -29,7 +29,16 @@ class Lakehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.schema}/{name}"
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
+    def overwrite(self, df: DataFrame, name: str,
+                  partition_by: list[str] | None = None) -> DataFrame:
+        """Full refresh. With ``partition_by`` the table is written in one folder per
+        key value, so filters on the key read only matching folders; the rows are
+        first rebalanced on the key (adaptive execution splits a hot key over several
+        files and merges small ones)."""
+        if partition_by:
+            (df.hint("rebalance", *partition_by).write.mode("overwrite")
+               .partitionBy(*partition_by).parquet(self.path(name)))
+            return self.read(name).select(*df.columns)
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
