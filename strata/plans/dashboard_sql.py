@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard jobs, built on the Gold CTE of
+"""Expected-result SQL (DuckDB dialect) for the dashboard jobs, built on the Gold CTE of
 ``structured_sql``. Tests compare each job with its SQL."""
 
 from strata.plans.structured_sql import WITH_GOLD

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the manifest checks of the document lane."""
+"""Expected-result SQL (DuckDB dialect) for the manifest checks of the document lane."""
 
 MANIFEST_GATE_SQL = r"""
 SELECT CAST(count(*) AS BIGINT) AS attempts,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the structured-lane jobs, over the landed tables
+"""Expected-result SQL (DuckDB dialect) for the structured-lane jobs, over the landed tables
 registered as views under their own names. Tests compare each job with its SQL.
 
 The fragments build Silver outcomes, Silver indicators and Gold as CTEs; each query
