@@ -111,7 +111,7 @@ def document_table(sources: DataFrame, files: DataFrame, run_ts: datetime) -> Da
     as a fallback for a real text extractor upstream. ``doc_id`` hashes (url, filename).
     """
     src = sources.withColumn("path", F.concat(F.lit("file:"), "local_path"))
-    joined = spread_for_text_work(src.join(files.select("path", "content"), "path", "inner"))
+    joined = src.join(spread_for_text_work(files.select("path", "content")), "path", "inner")
     pdf = is_pdf_path("filename")
     text = F.when(pdf, strip_unicode(decode_utf8("content", normalize_newlines=False))) \
         .otherwise(html_visible_text(decode_utf8("content")))
