@@ -250,3 +250,15 @@ def test_document_gate_and_profile(spark):
     assert gate == {("a", "empty_text"), ("b", "no_chunks")}
     prof = documents.corpus_profile(docs, chunks).first()
     assert (prof["documents"], prof["chunks"], prof["docs_with_chunks"]) == (3, 2, 1)
+
+
+def test_binary_scan_of_a_folder_feeds_the_same_operators(spark, tmp_path):
+    from strata.sources.files import binary_scan
+    # Made-up landed files for the test.
+    (tmp_path / "a.html").write_bytes(b"<p>Alpha &amp; beta</p>")
+    (tmp_path / "b.PDF").write_bytes(b"%PDF-1.4 raw")
+    (tmp_path / "notes.txt").write_bytes(b"ignored")
+    files = binary_scan(spark, str(tmp_path), "*.[hHpP]*")
+    assert files.columns == ["path", "modificationTime", "length", "content"]
+    texts = {r["path"].rsplit("/", 1)[1]: r["text"] for r in documents.html_text_clean(files).collect()}
+    assert texts == {"a.html": "Alpha & beta"}
