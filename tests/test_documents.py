@@ -262,3 +262,53 @@ def test_binary_scan_of_a_folder_feeds_the_same_operators(spark, tmp_path):
     assert files.columns == ["path", "modificationTime", "length", "content"]
     texts = {r["path"].rsplit("/", 1)[1]: r["text"] for r in documents.html_text_clean(files).collect()}
     assert texts == {"a.html": "Alpha & beta"}
+
+
+def _python_boilerplate(raw_by_path: dict[str, bytes], min_share: float):
+    pages = {}
+    for path, raw in raw_by_path.items():
+        text = raw.decode("utf-8", errors="ignore").replace("�", "")
+        text = text.replace("\r\n", "\n").replace("\r", "\n")
+        text = re.sub(r"(?is)<(script|style|nav|header|footer).*?</\1>", "", text)
+        lines = []
+        for line in text.split("\n"):
+            line = html.unescape(re.sub(r"<[^>]+>", " ", line))
+            line = re.sub(r"\s+", " ", line).strip()
+            if line:
+                lines.append(line)
+        pages[path] = lines
+    spread = {}
+    for lines in pages.values():
+        for line in set(lines):
+            spread[line] = spread.get(line, 0) + 1
+    boiler = {line for line, n in spread.items() if n >= min_share * len(pages)}
+    return {path: ("\n".join(l for l in lines if l not in boiler),
+                   sum(1 for l in lines if l in boiler)) for path, lines in pages.items()}
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_strip_boilerplate_matches_python(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    files = spark.read.parquet(f"{base}/landed_files.parquet")
+    raw = {r["path"]: bytes(r["content"]) for r in files.collect()
+           if not r["path"].lower().endswith(".pdf")}
+    want = _python_boilerplate(raw, 0.1)
+    got = {r["path"]: (r["text"], r["removed_lines"])
+           for r in documents.strip_boilerplate(files, 0.1).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_document_content_matches_python(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    docs = doc_jobs.raw_docs_table(spark, base).toPandas()
+    files = {r["path"]: bytes(r["content"])
+             for r in spark.read.parquet(f"{base}/landed_files.parquet").collect()}
+    for _, d in docs.iterrows():
+        raw = files["file:" + d["source_path"]]
+        if d["source_type"] == "pdf":
+            want = raw.decode("utf-8", errors="ignore").replace("�", "").strip()
+        else:
+            want = _python_clean(raw)
+        assert d["content"] == want, d["filename"]
+        assert d["content_length"] == len(want)
