@@ -201,9 +201,9 @@ def association_heatmap(gold: DataFrame, x_width: float = 5.0, y_width: float =
 def factor_association(gold: DataFrame) -> DataFrame:
     """Per measure, Pearson correlation of value with poverty and with income.
 
-    Computed from running sums (count, sums, sums of squares and products), which
-    aggregate map-side; a correlation is null with fewer than 2 pairs or a side of
-    zero variance.
+    Computed from the sample covariance and standard deviations of the pairs where
+    both values are present (aggregates that merge map-side); a correlation is null
+    with fewer than 2 pairs or a side of zero variance.
     """
     def pair_sums(x: str, y: str, tag: str):
         both = F.col(x).isNotNull() & F.col(y).isNotNull()
