@@ -150,17 +150,17 @@ def spot_check(gold: DataFrame, measures: Sequence[str] = POOLED_MEASURES) -> Da
             .orderBy("measure_id"))
 
 
-def _ranked(gold: DataFrame, n: int, by_measure: bool) -> DataFrame:
+def _ranked_by_measure(gold: DataFrame, n: int) -> DataFrame:
     order = [F.col("data_value").desc(), F.col("state_abbr").asc(),
              F.col("county_name").asc(), F.col("county_fips").asc()]
-    w = (Window.partitionBy("measure_id") if by_measure else Window.partitionBy()).orderBy(*order)
+    w = Window.partitionBy("measure_id").orderBy(*order)
     return gold.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
 
 
 def top_n_by_measure(gold: DataFrame, n: int = 10) -> DataFrame:
     """The n highest-valued rows of every measure (ties broken by state, county name
     and county key), with their 1-based rank."""
-    return (_ranked(gold, n, by_measure=True)
+    return (_ranked_by_measure(gold, n)
             .select("measure_id", F.col("rn").cast("int").alias("rn"),
                     "state_abbr", "county_name", "data_value")
             .orderBy("measure_id", "rn"))
