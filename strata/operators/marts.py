@@ -169,15 +169,13 @@ def top_n_by_measure(gold: DataFrame, n: int = 10) -> DataFrame:
 def top_n_counties(gold: DataFrame, measure: str = DEFAULT_MEASURE, n: int = 10) -> DataFrame:
     """The n highest-valued rows of one measure.
 
-    A global sort with a limit, which Spark plans as a per-partition top-n followed by
-    a merge of n rows per partition (``TakeOrderedAndProject``).
+    The same ranking as ``top_n_by_measure`` after the measure filter: each partition
+    keeps its best n rows before the shuffle, so the one ranked group receives at most
+    n rows per partition.
     """
-    top = (_of_measure(gold, measure)
-           .orderBy(F.col("data_value").desc(), "state_abbr", "county_name", "county_fips")
-           .limit(n))
-    w = Window.orderBy(F.col("data_value").desc(), "state_abbr", "county_name", "county_fips")
-    return top.select(F.row_number().over(w).cast("int").alias("rn"),
-                      "state_abbr", "county_name", "data_value")
+    return (_ranked_by_measure(_of_measure(gold, measure), n)
+            .select(F.col("rn").cast("int").alias("rn"), "state_abbr", "county_name", "data_value")
+            .orderBy("rn"))
 
 
 def association_points(gold: DataFrame, measure: str | None = None) -> DataFrame:
