@@ -4,7 +4,8 @@ Each micro-batch writes its rows into a partition named by its batch id, replaci
 that partition. A batch that is replayed after a failure (Structured Streaming replays
 the last uncommitted batch with the same id and the same input) overwrites what its
 first attempt may have written, so after any number of stops and restarts every input
-row appears exactly once in the output.
+row appears exactly once in the output. The first batch of a query replaces the whole
+output, so a query started afresh never mixes with rows of an earlier one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    mode = "static" if batch_id == 0 else "dynamic"
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", mode)
        .partitionBy(BATCH_COLUMN)
        .parquet(path))
 
