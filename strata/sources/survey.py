@@ -35,7 +35,8 @@ def _reason(payload: Column, matrix: Column) -> Column:
     )
 
 
-def payload_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def payload_rows(responses: DataFrame,
+                 fields: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split survey responses into indicator snapshot rows and a reject report.
 
     A payload is valid when it is non-null JSON, an array of arrays of strings or
@@ -43,8 +44,11 @@ def payload_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     of every valid response becomes one row (retries are not deduplicated); fields
     are looked up by header name, so a reordered header still maps correctly.
 
+    ``fields`` are the header names to extract (the indicator fields by default; they
+    must include ``state`` and ``county``, which compose the county key).
     Returns ``(rows, rejects)`` where rejects has ``request_id, reason``.
     """
+    fields = list(fields or INDICATOR_FIELDS)
     matrix = F.from_json(F.col("payload"), "array<array<string>>")
     checked = responses.select(
         "request_id", "acs_year", "request_url",
@@ -59,17 +63,17 @@ def payload_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.element_at("matrix", 1).alias("header"),
         F.explode(F.slice("matrix", 2, F.size("matrix"))).alias("element"),
     )
-    fields = []
-    for name in INDICATOR_FIELDS:
+    values = []
+    for name in fields:
         pos = F.array_position(F.col("header"), name).cast("int")
-        fields.append(
+        values.append(
             F.when(pos > 0, F.try_element_at(F.col("element"), pos)).alias(name))
     rows = elements.select(
-        *fields,
+        *values,
         F.col("acs_year").cast("int").alias("acs_year"),
         strip_query_param("request_url").alias("source_url"),
     ).select(
-        *INDICATOR_FIELDS,
+        *fields,
         compose_county_key(F.col("state"), F.col("county")).alias("county_fips"),
         "acs_year",
         "source_url",
