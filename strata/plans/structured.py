@@ -327,11 +327,7 @@ def outcome_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lake = lakehouse(spark, base_dir)
     batch = structured_inputs(spark, base_dir).silver_outcomes
-    try:
-        current = lake.read_current("outcomes_current")
-    except Exception:
-        current = None
-    merged = dimensions.merge_latest(current, batch)
+    merged = dimensions.merge_latest(lake.read_current("outcomes_current"), batch)
     version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return lake.write_version(merged, "outcomes_current", version)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -69,7 +70,11 @@ class Lakehouse:
         current.createOrReplaceTempView(name)
         return current
 
-    def read_current(self, name: str) -> DataFrame:
-        """The version ``name`` currently points at."""
-        row = self.spark.read.parquet(f"{self.path(name)}/current").first()
-        return self.spark.read.parquet(row["path"])
+    def read_current(self, name: str) -> DataFrame | None:
+        """The version ``name`` currently points at, or None before its first version."""
+        try:
+            pointer = self.spark.read.parquet(f"{self.path(name)}/current")
+        except AnalysisException:
+            return None
+        row = pointer.first()
+        return None if row is None else self.spark.read.parquet(row["path"])
