@@ -28,10 +28,12 @@ def county_dimension(outcomes: DataFrame) -> DataFrame:
         return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
     triple = F.struct(last_nulls("state_abbr").alias("a"), last_nulls("state_name").alias("b"),
                       last_nulls("county_name").alias("c"))
+    # A struct is never null itself, so triples with null fields count as variants too
+    # (a multi-column distinct count would skip them).
     plain = F.struct("state_abbr", "state_name", "county_name")
     agg = outcomes.groupBy("county_fips").agg(
         F.min(triple).alias("t"),
-        F.countDistinct(F.to_json(plain)).cast("bigint").alias("name_variants"))
+        F.countDistinct(plain).cast("bigint").alias("name_variants"))
     return agg.select(
         "county_fips",
         F.col("t.a.v").alias("state_abbr"),
