@@ -43,9 +43,9 @@ class Lakehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to a history table (one more set of files; nothing is read back)."""
         df.write.mode("append").parquet(self.path(name))
-        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

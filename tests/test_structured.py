@@ -201,3 +201,25 @@ def test_landing_gap_reports(spark):
     status = {r["filename"]: (r["status"], r["file_size_bytes"], r["error"]) for r in rows.collect()}
     assert status == {"a.html": ("success", 3, ""), "b.html": ("error", 0, "file not landed"),
                       "c.html": ("error", 0, "file not landed")}
+
+
+def test_refresh_rerun_keeps_snapshots_and_grows_audit_logs(spark, odd):
+    from strata.plans.common import lakehouse
+    lake = lakehouse(spark, odd)
+
+    def snapshot(name):
+        return sorted(tuple(str(v) for v in r) for r in lake.read(name).collect())
+
+    def log_rows(name):
+        try:
+            return lake.read(name).count()
+        except Exception:
+            return 0
+
+    before = (log_rows("dq_silver_runs"), log_rows("dq_gold_runs"))
+    structured.structured_refresh(spark, odd)
+    first = {n: snapshot(n) for n in ("silver_outcomes", "outcome_quarantine", "gold_health_equity")}
+    structured.structured_refresh(spark, odd)
+    assert {n: snapshot(n) for n in first} == first
+    after = (log_rows("dq_silver_runs"), log_rows("dq_gold_runs"))
+    assert after == (before[0] + 4, before[1] + 2)
