@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import audit, dimensions, gold as gold_ops, quality
+from strata.operators.conform import SILVER_OUTCOME_COLUMNS
 from strata.operators.quality import enforce
 from strata.plans.common import (
     DEFAULT_RUN_TS, INDICATOR_SOURCE_SYSTEM, OUTCOME_SOURCE_SYSTEM, StructuredInputs,
@@ -319,17 +320,38 @@ def freshness(spark: SparkSession, base_dir: str) -> DataFrame:
                                 FRESHNESS_AS_OF, FRESHNESS_MAX_AGE)
 
 
-def outcome_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge clean outcome rows into the current-state table (latest load wins).
+# The current-state outcome table, partitioned by data year.
+CURRENT_TABLE = "outcomes_current_by_year"
+
+
+def upsert_outcomes(spark: SparkSession, base_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of clean outcome rows into the current-state table.
 
-    The table is written as a new version on each merge; the merge reads the current
-    version (if any) and the batch, so a rerun of the same batch changes nothing.
+    Only the data-year partitions the batch touches are read and rewritten: their rows
+    and the batch reduce to the latest row per key, the result is checkpointed to the
+    shared folder (so the write does not read the partitions it replaces), and those
+    partitions are overwritten. New keys are inserted, a key's row is replaced when the
+    incoming load is later, and merging the same batch again changes nothing.
     """
     lake = lakehouse(spark, base_dir)
-    batch = structured_inputs(spark, base_dir).silver_outcomes
-    merged = dimensions.merge_latest(lake.read_current("outcomes_current"), batch)
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return lake.write_version(merged, "outcomes_current", version)
+    years = [r[0] for r in batch.select("year").distinct().collect()]  # one per data year
+    current = lake.read_if_exists(CURRENT_TABLE)
+    if current is not None:
+        known = [y for y in years if y is not None]
+        touched = F.col("year").isin(known) if known else F.lit(False)
+        if None in years:
+            touched = touched | F.col("year").isNull()
+        current = current.where(touched).withColumn("year", F.col("year").cast("int"))
+    merged = dimensions.merge_latest(current, batch).checkpoint()
+    lake.replace_partitions(merged, CURRENT_TABLE, "year")
+    return lake.read(CURRENT_TABLE).withColumn("year", F.col("year").cast("int")) \
+        .select(*SILVER_OUTCOME_COLUMNS)
+
+
+def outcome_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the clean outcome rows into the current-state table (latest load wins) and
+    return the table."""
+    return upsert_outcomes(spark, base_dir, structured_inputs(spark, base_dir).silver_outcomes)
 
 
 def latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,6 +50,21 @@ class Lakehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_if_exists(self, name: str) -> DataFrame | None:
+        try:
+            return self.read(name)
+        except AnalysisException:
+            return None
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
+        """Overwrite only the partitions of ``name`` whose ``partition_col`` values occur
+        in ``df``; the other partitions are left as they are. ``df`` must not read from
+        ``name`` itself (cut its lineage first, for example with ``checkpoint``)."""
+        (df.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col)
+           .parquet(self.path(name)))
+
     def alias(self, name: str, alias: str) -> DataFrame:
         df = self.read(name)
         df.createOrReplaceTempView(alias)

@@ -224,3 +224,23 @@ def test_refresh_rerun_keeps_snapshots_and_grows_audit_logs(spark, odd):
     assert {n: snapshot(n) for n in first} == first
     after = (log_rows("dq_silver_runs"), log_rows("dq_gold_runs"))
     assert after == (before[0] + 4, before[1] + 2)
+
+
+def test_upsert_job_rewrites_only_touched_years(spark, odd):
+    from strata.plans.common import lakehouse
+    silver = structured.silver_outcomes_refresh(spark, odd)
+    full = structured.upsert_outcomes(spark, odd, silver)
+    want = sorted(tuple(str(v) for v in r) for r in dimensions.latest_per_key(silver).collect())
+    assert sorted(tuple(str(v) for v in r) for r in full.collect()) == want
+    lake = lakehouse(spark, odd)
+    path = lake.path(structured.CURRENT_TABLE)
+    import glob
+    import os
+    years = sorted(p for p in os.listdir(path.replace("file:", "")) if p.startswith("year="))
+    stamp = {y: sorted(glob.glob(os.path.join(path.replace("file:", ""), y, "*.parquet"))) for y in years}
+    one_year = silver.where(F.col("year") == 2020)
+    again = structured.upsert_outcomes(spark, odd, one_year)
+    assert sorted(tuple(str(v) for v in r) for r in again.collect()) == want
+    for y in years:
+        files = sorted(glob.glob(os.path.join(path.replace("file:", ""), y, "*.parquet")))
+        assert (files == stamp[y]) == (y != "year=2020"), y
