@@ -20,6 +20,7 @@ from strata.plans.common import (
     land_indicator_snapshot, lakehouse, load_indicator_bronze, stamp_lineage,
     structured_inputs,
 )
+from strata.session import use_shared_checkpoints
 from strata.sources.csv import csv_scan
 from strata.sources.tables import table_scan
 
@@ -342,6 +343,7 @@ def upsert_outcomes(spark: SparkSession, base_dir: str, batch: DataFrame) -> Dat
         if None in years:
             touched = touched | F.col("year").isNull()
         current = current.where(touched).withColumn("year", F.col("year").cast("int"))
+    use_shared_checkpoints(spark)
     merged = dimensions.merge_latest(current, batch).checkpoint()
     lake.replace_partitions(merged, CURRENT_TABLE, "year")
     return lake.read(CURRENT_TABLE).withColumn("year", F.col("year").cast("int")) \

@@ -42,3 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the shared folder the session names.
+
+    A session can carry ``spark.checkpoint.dir`` in its SQL settings while its context
+    has no checkpoint folder (the setting was made after the context started); the
+    context is then pointed at that same folder.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
