@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,7 +40,9 @@ class Lakehouse:
         if partition_by:
             (df.hint("rebalance", *partition_by).write.mode("overwrite")
                .partitionBy(*partition_by).parquet(self.path(name)))
-            return self.read(name).select(*df.columns)
+            # Partition values come back with inferred types; restore the written ones.
+            stored = self.read(name)
+            return stored.select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
