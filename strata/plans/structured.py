@@ -211,7 +211,9 @@ def gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """The Gold table last written by ``gold_refresh`` or ``structured_refresh``; the
     dashboard operators run on it directly, and a measure filter reads one folder."""
-    return lakehouse(spark, base_dir).read(GOLD_TABLE)
+    stored = lakehouse(spark, base_dir).read(GOLD_TABLE)
+    return stored.select(*[F.col(c).cast("string").alias(c) if c == "measure_id" else c
+                           for c in gold_ops.GOLD_COLUMNS])
 
 
 def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
