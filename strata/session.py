@@ -19,6 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of input on ``cores`` cores.
+
+    Scans split files into ``target_partition_bytes`` pieces; the initial shuffle width
+    gives every shuffle partition about that much data (and at least two waves of tasks
+    per core), and adaptive execution coalesces partitions that turn out smaller and
+    splits skewed ones. For 100 TB and 256 MB targets that is about 400,000 initial
+    shuffle partitions, coalesced at run time.
+    """
+    width = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "strata",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with ``RECOMMENDED_CONF`` plus ``extra``; ``master`` only for local runs."""
