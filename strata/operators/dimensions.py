@@ -71,6 +71,28 @@ def indicator_duplicate_counties(indicators: DataFrame) -> DataFrame:
             .where(F.col("indicator_rows") > 1))
 
 
+def indicator_latest_year(indicators: DataFrame,
+                          columns: Sequence[str] | None = None) -> DataFrame:
+    """One indicator row per county: the row of its latest survey year.
+
+    Several rows of that year (retried requests) resolve to the greatest row in column
+    order, so the result does not depend on input order. A Gold join against this
+    table keeps one row per outcome row. Computed as a ``max`` over a struct, which
+    combines map-side.
+    """
+    cols = list(columns or indicators.columns)
+    others = [c for c in cols if c not in ("county_fips", "acs_year")]
+    best = F.max(F.struct(F.col("acs_year").alias("_y"),
+                          *[F.col(c).alias(f"_{i}") for i, c in enumerate(others)]))
+    agg = (indicators.where(F.col("county_fips").isNotNull())
+           .groupBy("county_fips").agg(best.alias("_b")))
+    return agg.select(*[
+        F.col("county_fips") if c == "county_fips"
+        else F.col("_b._y").alias(c) if c == "acs_year"
+        else F.col(f"_b._{others.index(c)}").alias(c)
+        for c in cols])
+
+
 def gold_join_loss(outcomes: DataFrame, indicators: DataFrame, gold: DataFrame) -> DataFrame:
     """Per measure: Silver rows, rows lost to counties without indicators, Gold rows
     and rows added because a county has several indicator rows.

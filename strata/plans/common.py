@@ -12,6 +12,7 @@ import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,15 +92,42 @@ class StructuredInputs:
         return gold_fact(self.silver_outcomes, self.silver_indicators)
 
 
-def land_indicator_snapshot(spark: SparkSession, base_dir: str, snapshot_path: str
-                            ) -> tuple[DataFrame, DataFrame]:
-    """Turn the survey responses into the indicator CSV snapshot at ``snapshot_path``.
+def responses_fingerprint(responses: DataFrame) -> str:
+    """A content fingerprint of the survey responses (one aggregate over the table):
+    row count, XOR and bounded sum of row hashes. Equal tables give equal prints."""
+    row_hash = F.xxhash64(*[F.col(c) for c in responses.columns])
+    row = responses.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(row_hash).alias("x"),
+        F.sum(F.pmod(row_hash, F.lit(2147483647))).alias("s"),
+    ).first()
+    return hashlib.sha256(f"{row['n']}:{row['x']}:{row['s']}".encode()).hexdigest()[:16]
 
-    Returns the snapshot rows and the reject report of invalid responses.
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` committed (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def land_indicator_snapshot(spark: SparkSession, base_dir: str, snapshot_root: str
+                            ) -> tuple[DataFrame, DataFrame, str]:
+    """Turn the survey responses into the indicator CSV snapshot under ``snapshot_root``.
+
+    The snapshot folder is named by a fingerprint of the responses and written once:
+    landing the same responses again reuses it, and different responses get a new
+    folder, so a snapshot is never replaced while a query still reads it.
+    Returns the snapshot rows, the reject report of invalid responses and the path.
     """
-    rows, rejects = payload_rows(table_scan(spark, base_dir, "acs_responses"))
-    csv_sink(rows, snapshot_path)
-    return rows, rejects
+    responses = table_scan(spark, base_dir, "acs_responses")
+    rows, rejects = payload_rows(responses)
+    path = f"{snapshot_root.rstrip('/')}/{responses_fingerprint(responses)}"
+    if not _complete(spark, path):
+        csv_sink(rows, path)
+    return rows, rejects, path
 
 
 def load_indicator_bronze(spark: SparkSession, snapshot_path: str, run_ts: datetime) -> DataFrame:
@@ -115,8 +143,8 @@ def structured_inputs(spark: SparkSession, base_dir: str,
     ``outcome_records`` is the outcome Bronze table as landed.
     """
     lake = lakehouse(spark, base_dir)
-    snapshot = lake.path("landing/indicators_snapshot")
-    _, rejects = land_indicator_snapshot(spark, base_dir, snapshot)
+    _, rejects, snapshot = land_indicator_snapshot(
+        spark, base_dir, lake.path("landing/indicator_snapshots"))
     return StructuredInputs(
         outcome_bronze=table_scan(spark, base_dir, "outcome_records"),
         indicator_bronze=load_indicator_bronze(spark, snapshot, run_ts),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import chunking, documents
 from strata.operators.quality import GateFailure, enforce
 from strata.plans.common import DEFAULT_RUN_TS, lakehouse
+from strata.session import use_shared_checkpoints
 from strata.sources.csv import csv_sink
 from strata.sources.tables import table_scan
 
@@ -89,10 +90,10 @@ def html_text_actual(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page text without boilerplate; the cleaned lines are written once and read by
-    both passes (line frequencies, then filtering)."""
-    lake = lakehouse(spark, base_dir)
-    pages = lake.overwrite(documents.page_lines(landed(spark, base_dir)), "page_lines")
+    """Page text without boilerplate; the cleaned lines are checkpointed once in the
+    shared folder and read by both passes (line frequencies, then filtering)."""
+    use_shared_checkpoints(spark)
+    pages = documents.page_lines(landed(spark, base_dir)).checkpoint()
     return documents.strip_boilerplate_lines(pages)
 
 

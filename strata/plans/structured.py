@@ -56,8 +56,8 @@ def indicators_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     Invalid responses are written to a reject report beside the snapshot.
     """
     lake = lakehouse(spark, base_dir)
-    snapshot = lake.path("landing/indicators_snapshot")
-    rows, rejects = land_indicator_snapshot(spark, base_dir, snapshot)
+    rows, rejects, _ = land_indicator_snapshot(
+        spark, base_dir, lake.path("landing/indicator_snapshots"))
     lake.overwrite(rejects, "landing_indicator_rejects")
     return rows
 
@@ -88,8 +88,8 @@ def outcomes_bronze_refresh(spark: SparkSession, base_dir: str, landing_path: st
 def indicators_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full refresh of the indicator Bronze table from the CSV snapshot."""
     lake = lakehouse(spark, base_dir)
-    snapshot = lake.path("landing/indicators_snapshot")
-    land_indicator_snapshot(spark, base_dir, snapshot)
+    _, _, snapshot = land_indicator_snapshot(
+        spark, base_dir, lake.path("landing/indicator_snapshots"))
     bronze = load_indicator_bronze(spark, snapshot, DEFAULT_RUN_TS)
     return lake.overwrite(bronze, "bronze_indicators")
 
@@ -252,8 +252,8 @@ def structured_refresh(spark: SparkSession, base_dir: str,
     validation (its audit row is appended, then a FAIL raises). Returns Gold.
     """
     lake = lakehouse(spark, base_dir)
-    snapshot = lake.path("landing/indicators_snapshot")
-    _, rejects = land_indicator_snapshot(spark, base_dir, snapshot)
+    _, rejects, snapshot = land_indicator_snapshot(
+        spark, base_dir, lake.path("landing/indicator_snapshots"))
     lake.overwrite(rejects, "landing_indicator_rejects")
     indicator_bronze = lake.overwrite(load_indicator_bronze(spark, snapshot, run_ts),
                                       "bronze_indicators")
@@ -313,6 +313,11 @@ def indicator_duplicate_counties(spark: SparkSession, base_dir: str) -> DataFram
         structured_inputs(spark, base_dir).silver_indicators)
 
 
+def indicator_latest_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean indicator row per county, of its latest survey year."""
+    return dimensions.indicator_latest_year(structured_inputs(spark, base_dir).silver_indicators)
+
+
 def gold_join_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     i = structured_inputs(spark, base_dir)
     return dimensions.gold_join_loss(i.silver_outcomes, i.silver_indicators, i.gold)

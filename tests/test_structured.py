@@ -244,3 +244,30 @@ def test_upsert_job_rewrites_only_touched_years(spark, odd):
     for y in years:
         files = sorted(glob.glob(os.path.join(path.replace("file:", ""), y, "*.parquet")))
         assert (files == stamp[y]) == (y != "year=2020"), y
+
+
+def test_indicator_latest_year_against_pandas(spark):
+    # Made-up indicator rows for the test: two years, a retried year, a null year.
+    rows = [("01001", 2022, 10.0, "a"), ("01001", 2023, 12.0, "b"), ("01001", 2023, 11.0, "c"),
+            ("01002", None, 5.0, "d"), ("01002", 2021, 6.0, "e"), ("01003", 2020, 7.0, "f"),
+            (None, 2024, 1.0, "g")]
+    df = spark.createDataFrame(rows, "county_fips string, acs_year int, poverty_pct double, "
+                                     "county_label string")
+    got = {r["county_fips"]: tuple(r) for r in dimensions.indicator_latest_year(df).collect()}
+    assert list(dimensions.indicator_latest_year(df).columns) == df.columns
+    assert got == {"01001": ("01001", 2023, 12.0, "b"), "01002": ("01002", 2021, 6.0, "e"),
+                   "01003": ("01003", 2020, 7.0, "f")}
+
+
+def test_indicator_latest_year_job_has_one_row_per_county(spark, sf001):
+    latest = structured.indicator_latest_year(spark, sf001)
+    silver = structured.silver_indicators_refresh(spark, sf001)
+    assert latest.count() == silver.select("county_fips").distinct().count()
+    assert latest.columns == silver.columns
+
+
+def test_results_of_several_jobs_can_be_held_at_once(spark, sf001):
+    first = dashboard.kpi_tile(spark, sf001)
+    second = dashboard.kpi_by_measure(spark, sf001)
+    third = structured.silver_indicators_refresh(spark, sf001)
+    assert first.count() == 1 and second.count() > 0 and third.count() > 0
