@@ -16,7 +16,7 @@ from strata.operators import audit, dimensions, gold as gold_ops, quality
 from strata.operators.conform import SILVER_OUTCOME_COLUMNS
 from strata.operators.quality import enforce
 from strata.plans.common import (
-    DEFAULT_RUN_TS, INDICATOR_SOURCE_SYSTEM, OUTCOME_SOURCE_SYSTEM, StructuredInputs,
+    DEFAULT_RUN_TS, OUTCOME_SOURCE_SYSTEM, StructuredInputs,
     land_indicator_snapshot, lakehouse, load_indicator_bronze, stamp_lineage,
     structured_inputs,
 )
