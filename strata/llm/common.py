@@ -29,6 +29,17 @@ def words(text: Column) -> Column:
                           .otherwise(F.split(t, WHITE_SPACE_RUN)))
 
 
+def row_key(*columns: str) -> dict[str, Column]:
+    """Two columns that tell documents apart even where ids are null or repeated."""
+    return {"_id": F.col("doc_id"), "_print": F.xxhash64("doc_id", *columns)}
+
+
+def same_row(one: str, other: str) -> Column:
+    """Whether the row keys with these column prefixes are equal."""
+    return (F.col(f"{one}id").eqNullSafe(F.col(f"{other}id"))
+            & (F.col(f"{one}print") == F.col(f"{other}print")))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder, so that
     a lost executor costs no recomputation and several readers see the same rows."""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import (
-    WHITE_SPACE, WHITE_SPACE_RUN, broadcast_if_small, let, words,
+    WHITE_SPACE, WHITE_SPACE_RUN, broadcast_if_small, let, row_key, same_row, words,
 )
 from strata.sources.tables import table_scan
 
@@ -86,11 +86,6 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             .drop("_counts"))
 
 
-def _row_key() -> dict[str, Column]:
-    """Tells documents apart even where ids are null or repeated."""
-    return {"_id": F.col("doc_id"), "_print": F.xxhash64("doc_id", "text", "source")}
-
-
 def _document_lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: its hash, its words, and whether it is the first such
     line of its document."""
@@ -105,7 +100,7 @@ def _document_lines(docs: DataFrame) -> DataFrame:
         ((k == 0) | (F.get(s, k - 1)["line"] != x["line"])).alias("first"))))
     total = lambda s: F.aggregate(s, F.lit(0), lambda n, x: n + x["words"])
     return (docs.select(F.coalesce("source", F.lit("")).alias("_host"),
-                        *[c.alias(n) for n, c in _row_key().items()], marked.alias("_lines"))
+                        *[c.alias(n) for n, c in row_key("text", "source").items()], marked.alias("_lines"))
                 .withColumn("_length", total(F.col("_lines")))
                 .select("_host", "_id", "_print", "_length", F.inline("_lines")))
 
@@ -132,9 +127,8 @@ def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
     """``docs`` with its text statistics, ``base_failed`` and ``kept``."""
     gone = broadcast_if_small(depleted_documents(docs, **limits))
     gone = gone.withColumnsRenamed({"_id": "_gone_id", "_print": "_gone_print"})
-    rows = text_statistics(docs).withColumns(_row_key())
-    same = F.col("_id").eqNullSafe(F.col("_gone_id")) & (F.col("_print") == F.col("_gone_print"))
-    return (rows.join(gone, same, "left")
+    rows = text_statistics(docs).withColumns(row_key("text", "source"))
+    return (rows.join(gone, same_row("_", "_gone_"), "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull())
             .drop("_id", "_print", "_gone_id", "_gone_print", "depleted"))
 

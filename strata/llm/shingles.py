@@ -1,4 +1,4 @@
-"""Sets of hashed word shingles of many texts at once, with numpy."""
+"""Hashed words and word shingles of many texts at once, with numpy."""
 
 from __future__ import annotations
 
@@ -44,11 +44,11 @@ class _Powers:
                 setattr(self, name, np.cumprod(steps))
 
 
-def _word_hashes(data: np.ndarray, begins: np.ndarray, powers: _Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first bytes of the words of ``data``; no word crosses an index in ``begins``."""
+def _word_hashes(data: np.ndarray, begins: np.ndarray, powers: _Powers) -> tuple[np.ndarray, ...]:
+    """Hashes, first bytes and end bytes of the words of ``data``; no word crosses an index in ``begins``."""
     n = len(data)
     if not n:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     powers.upto(n)
     gap = _SPACE[data]
     breaks = np.ones(n + 1, dtype=bool)
@@ -61,7 +61,7 @@ def _word_hashes(data: np.ndarray, begins: np.ndarray, powers: _Powers) -> tuple
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE[data] * powers.up[:n], out=total[1:])
     value = (total[last] - total[first]) * powers.down[first]
-    return mix(value + (last - first).astype(np.uint64) * _LENGTH), first
+    return mix(value + (last - first).astype(np.uint64) * _LENGTH), first, last
 
 
 def _shingles(hashes: np.ndarray) -> np.ndarray:
@@ -83,27 +83,23 @@ def _set_of(hashes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return mix(sums) >> np.uint64(1)
 
 
-def _long_text(data: np.ndarray, powers: _Powers) -> np.ndarray:
-    """Word hashes of one text longer than a block, cut at white space."""
-    found, at = [], 0
-    while at < len(data):
-        end = min(at + BLOCK_BYTES, len(data))
-        while end < len(data):
-            gaps = np.flatnonzero(_SPACE[data[end:end + BLOCK_BYTES]])
-            if len(gaps):
-                end += int(gaps[0])
-                break
-            end = min(end + BLOCK_BYTES, len(data))
-        found.append(_word_hashes(data[at:end], np.zeros(1, dtype=np.int64), powers)[0])
-        at = end
-    return np.concatenate(found)
+def _cut(data: np.ndarray, at: int) -> int:
+    """The end of a block of one text from ``at``, moved on to the next white space."""
+    end = min(at + BLOCK_BYTES, len(data))
+    while end < len(data):
+        gaps = np.flatnonzero(_SPACE[data[end:end + BLOCK_BYTES]])
+        if len(gaps):
+            return end + int(gaps[0])
+        end = min(end + BLOCK_BYTES, len(data))
+    return end
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct hashes (below 2**63) of its shingles.
+def word_blocks(texts: pa.Array) -> Iterator[tuple]:
+    """The words of ``texts`` in blocks of bounded size.
 
-    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A
-    text of fewer words than a shingle is one shingle; one without words, or null, has none.
+    A block is (bytes, word hashes, first bytes, end bytes, spans, more): the words of its
+    k-th text are those from spans[k] to spans[k + 1]. A long text is cut at white space
+    and fills blocks of its own, all but the last of which say that ``more`` follows.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
@@ -114,13 +110,32 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         j = max(i + 1, int(np.searchsorted(ends, ends[i] + BLOCK_BYTES, side="right")) - 1)
         block = data[ends[i]:ends[j]]
         if j == i + 1 and len(block) > BLOCK_BYTES:
-            hashes = _long_text(block, powers)
-            yield _set_of(hashes, _shingles(hashes) if len(hashes) >= SHINGLE_WORDS else hashes)
+            at = 0
+            while at < len(block):
+                end = _cut(block, at)
+                hashes, first, last = _word_hashes(block[at:end], np.zeros(1, dtype=np.int64), powers)
+                yield block[at:end], hashes, first, last, [0, len(hashes)], end < len(block)
+                at = end
         else:
             begins = ends[i:j + 1] - ends[i]
-            hashes, first = _word_hashes(block, begins, powers)
-            spans = np.searchsorted(first, begins)
-            shingles = _shingles(hashes) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
-            for a, b in zip(spans[:-1], spans[1:]):
-                yield _set_of(hashes[a:b], shingles[a:max(a, b - SHINGLE_WORDS + 1)])
+            hashes, first, last = _word_hashes(block, begins, powers)
+            yield block, hashes, first, last, np.searchsorted(first, begins).tolist(), False
         i = j
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes (below 2**63) of its shingles.
+
+    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A
+    text of fewer words than a shingle is one shingle; one without words, or null, has none.
+    """
+    begun: list[np.ndarray] = []
+    for _, hashes, _, _, spans, more in word_blocks(texts):
+        if more or begun:
+            begun.append(hashes)
+            if more:
+                continue
+            hashes, spans, begun = np.concatenate(begun), [0, sum(map(len, begun))], []
+        shingles = _shingles(hashes) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
+        for a, b in zip(spans[:-1], spans[1:]):
+            yield _set_of(hashes[a:b], shingles[a:max(a, b - SHINGLE_WORDS + 1)])
