@@ -29,6 +29,21 @@ def words(text: Column) -> Column:
                           .otherwise(F.split(t, WHITE_SPACE_RUN)))
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case and without punctuation."""
+    return words(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")))
+
+
+def windows(values: Column, width: int, step: int, last: Column | None = None) -> Column:
+    """Structs (at, w0, w1, ...) of ``width`` neighbours of an array from every ``step``-th
+    place on, up to ``last``; null beyond the array's end. Inlined as rows, their values are
+    ordinary columns, on which expressions run compiled."""
+    last = F.size(values) - 1 if last is None else last
+    return F.when(last >= 0, F.transform(
+        F.sequence(F.lit(0), last, F.lit(step)),
+        lambda i: F.struct(i.alias("at"), *[F.get(values, i + k).alias(f"w{k}") for k in range(width)])))
+
+
 def row_key(*columns: str) -> dict[str, Column]:
     """Two columns that tell documents apart even where ids are null or repeated."""
     return {"_id": F.col("doc_id"), "_print": F.xxhash64("doc_id", *columns)}

@@ -15,10 +15,10 @@ not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import broadcast_if_small, let, row_key, same_row, words
+from strata.llm.common import broadcast_if_small, let, plain_words, row_key, same_row, windows
 from strata.sources.tables import table_scan
 
 # Positions of the words that each seed looks at.
@@ -28,24 +28,13 @@ DOCUMENT_STEP = 2
 MIN_SHARE = 0.6
 
 
-def _plain_words(text: Column) -> Column:
-    return words(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")))
-
-
-def _seed_hashes(tokens: Column, step: int) -> Column:
-    """Hashes of every seed at every ``step``-th word, seeds of one word side by side."""
-    def at(hashes: Column, start: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(i), *[F.get(hashes, start + k) for k in seed])
-                         for i, seed in enumerate(SEEDS)])
-    return let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: F.when(
-        F.size(hashes) >= SPAN, F.flatten(F.transform(
-            F.sequence(F.lit(0), F.size(hashes) - SPAN, F.lit(step)), lambda i: at(hashes, i)))))
-
-
 def _seeds(df: DataFrame, keys: list[str], step: int, place: str) -> DataFrame:
-    """One row per seed: its hash and the word where it starts."""
-    found = df.select(*keys, F.posexplode(_seed_hashes(_plain_words(F.col("text")), step)).alias("_at", "seed"))
-    return found.select(*keys, "seed", (F.floor(F.col("_at") / len(SEEDS)) * step).cast("int").alias(place))
+    """One row per seed at every ``step``-th word: its hash and the word where it starts."""
+    hashes = F.transform(plain_words(F.col("text")), lambda w: F.xxhash64(w))
+    spans = let(hashes, lambda h: windows(h, SPAN, step, F.size(h) - SPAN))
+    seeds = F.array(*[F.xxhash64(F.lit(i), *[F.col(f"w{k}") for k in seed]) for i, seed in enumerate(SEEDS)])
+    return (df.select(*keys, F.inline(spans))
+            .select(*keys, F.col("at").alias(place), F.explode(seeds).alias("seed")))
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -58,10 +47,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
             .select("_id", "_print", "item_id", (F.col("place") - F.col("item_place")).alias("start"))
             .distinct())
     hits = broadcast_if_small(hits).withColumnsRenamed({"_id": "_hit_id", "_print": "_hit_print"})
-    targets = items.select("item_id", _plain_words(F.col("text")).alias("item"))
+    targets = items.select("item_id", plain_words(F.col("text")).alias("item"))
     aligned = (keyed.select("doc_id", "_id", "_print", "text")
                .join(hits, same_row("_", "_hit_"))
-               .select("doc_id", "_print", "item_id", "start", _plain_words(F.col("text")).alias("ws"))
+               .select("doc_id", "_print", "item_id", "start", plain_words(F.col("text")).alias("ws"))
                .join(targets, "item_id"))
     agreeing = F.size(F.filter(F.transform("item", lambda w, i: F.get("ws", F.col("start") + i) == w),
                                lambda same: same))
