@@ -72,14 +72,18 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     and the word (from 0) near which it stands."""
     known = _templates(docs.sparkSession, templates or TEMPLATES)
     starts = F.greatest(F.size("pairs") - WINDOW, F.lit(0))
-    known_bands = (known.select("template", "length", F.inline(windows(F.col("pairs"), WINDOW, 1, starts)))
-                   .select("template", "length", F.explode(_bands()).alias("band")).distinct())
+    known_bands = (known.select("template", "length", "pairs", F.inline(windows(F.col("pairs"), WINDOW, 1, starts)))
+                   .select("template", "length", "pairs", F.explode(_bands()).alias("band")).distinct())
     keyed = docs.select("doc_id", "text").withColumns(row_key("text"))
     found = (keyed.select("_id", "_print", F.inline(let(
         let(plain_words(F.col("text")), _pairs), lambda pairs: windows(pairs, WINDOW, WINDOW // 2))))
-        .select("_id", "_print", "at", F.explode(_bands()).alias("band")))
-    # Hits within one template's length of each other are verified together.
+        .select("_id", "_print", "at", F.array(*[f"w{k}" for k in range(WINDOW)]).alias("window"),
+                F.explode(_bands()).alias("band")))
+    # Any four neighbouring pairs lie in one window, so a notice has a window with most of them.
+    # Hits within one template's length of each other are then verified together.
+    most = F.ceil(0.75 * F.least(F.size("pairs"), F.lit(WINDOW // 2 + 1)))
     hits = (found.join(F.broadcast(known_bands), "band")
+            .where(F.size(F.array_intersect("pairs", "window")) >= most)
             .select("_id", "_print", "template",
                     (F.floor(F.col("at") / F.col("length")) * F.col("length"))
                     .cast("int").alias("place")).distinct())
