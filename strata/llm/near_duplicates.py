@@ -9,8 +9,8 @@ is at least 0.8. The join is exact and has these steps:
    Frequent shingles are found with a counter table of fixed size over all documents;
    it decides the order only, so collisions in it cost time and never a link.
 3. Members with equal prefixes and equal size become one group, and candidate pairs are
-   pairs of groups that share a prefix shingle. A 1,024-bit map of each set gives an upper
-   bound of the overlap and discards most pairs before any text is read.
+   pairs of groups that share a prefix shingle. A bit map of each set gives an upper bound of the
+   overlap and discards most pairs before any text is read.
 4. Remaining pairs are expanded to members and verified on the whole sets.
 
 A large family of near copies would give a number of pairs that is the square of its size.
@@ -40,7 +40,9 @@ from strata.sources.tables import table_scan
 SIMILARITY_PERCENT = 80
 COUNTERS = 1 << 21
 COUNTER_BLOCKS = 64
-MAP_BITS = 1024
+LEAST_MAP_BITS = 256
+# So many members are compared with one copy of their centre by a task.
+MEMBERS_PER_PART = 1000
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +84,11 @@ def frequent_counters(docs: DataFrame) -> bytes:
 
 def _parity_map(found: np.ndarray) -> bytes:
     """A bit per bucket of shingles, set if an odd number of them fall into it. Two maps
-    differ in no more bits than the sets differ in shingles."""
-    buckets = (mix(found) % np.uint64(MAP_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(buckets, minlength=MAP_BITS) & 1).tobytes()
+    differ in no more bits than the sets differ in shingles. There are about as many
+    buckets as shingles, a power of two of them."""
+    bits = max(LEAST_MAP_BITS, 1 << len(found).bit_length())
+    buckets = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=bits) & 1).tobytes()
 
 
 def _signatures(frequent: bytes):
@@ -112,9 +116,10 @@ def _signatures(frequent: bytes):
     return run
 
 
-def _bits_apart(a: pa.Array, b: pa.Array) -> np.ndarray:
-    one, two = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint64).reshape(len(x), -1) for x in (a, b))
-    return np.bitwise_count(one ^ two).sum(axis=1)
+def _bits_apart(one: pa.Scalar, two: pa.Scalar) -> int:
+    """In how many bits two maps differ, the longer one folded to the length of the other."""
+    one, two = sorted((np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (one, two)), key=len)
+    return int(np.bitwise_count(one ^ np.bitwise_xor.reduce(two.reshape(-1, len(one)))).sum())
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,27 +128,39 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(batch):
             continue
         total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
-        most = (total - _bits_apart(batch.column("bits_a"), batch.column("bits_b"))) // 2
+        apart = np.array([_bits_apart(a, b) for a, b in zip(batch.column("bits_a"), batch.column("bits_b"))])
+        most = (total - apart) // 2
         keep = 100 * most >= SIMILARITY_PERCENT * (total - most)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
-        yield pa.record_batch({"node": batch.column(0), "shingles": pa.array(sets, pa.binary())})
+        sets = [s.tobytes() for s in shingle_sets(batch.column("text"))]
+        yield pa.record_batch([*batch.select(["a", "part", "b"]).columns, pa.array(sets, pa.binary())],
+                              names=["a", "part", "b", "shingles"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose sets are similar enough."""
+    """The members similar enough to their centre, whose own set comes before theirs."""
+    place, centres = None, []
     for batch in batches:
-        keep = []
-        for one, two in zip(batch.column("set_a"), batch.column("set_b")):
-            one, two = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (one, two))
-            both = np.sort(np.concatenate((one, two)))
-            common = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * common >= SIMILARITY_PERCENT * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        found = []
+        for a, part, b, shingles in zip(*[batch.column(c).to_pylist() for c in ("a", "part", "b")],
+                                        batch.column("shingles")):
+            if place != (a, part):
+                place, centres = (a, part), []
+            one = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+            if b is None:
+                centres.append(one.copy())
+                continue
+            for two in centres:
+                both = np.sort(np.concatenate((one, two)))
+                common = int((both[1:] == both[:-1]).sum())
+                if 100 * common >= SIMILARITY_PERCENT * (len(both) - common):
+                    found.append((a, b))
+                    break
+        yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 def _similar_sizes(one: str, two: str) -> Column:
@@ -158,12 +175,16 @@ def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFram
                 .where(_similar_sizes("na", "nb")))
     possible = saved(possible.select("a", "b", "na", "nb", "bits_a", "bits_b")
                      .mapInArrow(_possible, "a long, b long"))
-    needed = broadcast_if_small(possible.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(needed, "node")
-    sets = saved(texts.mapInArrow(_whole_sets, "node long, shingles binary")
-                 .withColumn("hash", F.xxhash64("shingles")).dropDuplicates(["node", "hash"]).drop("hash"))
-    return saved(possible.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-                 .select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long").distinct())
+    # Every centre meets its members in parts of bounded size, each with the centre's own set.
+    parts = possible.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_PART).alias("parts"))
+    placed = possible.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
+    wanted = placed.withColumn("node", F.col("b")).unionByName(
+        placed.select("a", "part").distinct().withColumns({"b": F.lit(None).cast("long"), "node": F.col("a")}))
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(wanted), "node")
+    return saved(texts.select("a", "part", "b", "text")
+                 .mapInArrow(_whole_sets, "a long, part long, b long, shingles binary")
+                 .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+                 .mapInArrow(_linked, "a long, b long").distinct())
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -176,9 +197,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     # 1. Equal sets are one member, named by its smallest id.
     known = signed.where("n > 0 and doc_id is not null")
-    names = saved(known.groupBy("print").agg(F.min("doc_id").alias("node")))
-    members = (known.join(names.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
-               .withColumnRenamed("doc_id", "node").dropDuplicates(["node", "print"]))
+    names = saved(known.groupBy("print").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last")))
+    copied = names.where("node < last").select("print", "node")
+    copies = broadcast_if_small(known.select("doc_id", "print").join(broadcast_if_small(copied), "print")
+                                .where("doc_id != node").select("doc_id", "print"))
+    members = known.join(copies, ["doc_id", "print"], "left_anti").withColumnRenamed("doc_id", "node")
 
     # 2., 3. Groups of equal prefix and size, and the shingles that several groups share.
     groups = saved(members.groupBy("n", F.xxhash64("prefix").alias("key"))
@@ -186,7 +209,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     inside = (members.join(groups.where("size > 1"), ["n"])
               .where((F.xxhash64("prefix") == F.col("key")) & (F.col("node") != F.col("first")))
               .select(F.col("first").alias("a"), F.col("node").alias("b")))
-    entries = members.select("node", "n", F.explode("prefix").alias("shingle"))
+    entries = members.select("node", F.explode("prefix").alias("shingle"))
     centres = (entries.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
                .where("centre < last").drop("last"))
     shared = saved(entries.join(centres, "shingle"))
@@ -205,7 +228,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             .groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                     F.count(F.lit(1)).alias("parts"))
             .where("parts > 1").drop("parts"))
-    apart = saved(placed.join(main, "shingle"))
+    apart = saved(placed.join(main, "shingle").join(members.select("node", "n"), "node"))
     others = apart.select("shingle", F.col("node").alias("b"), F.col("n").alias("nb"),
                           F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"))
     rest = (apart.where("component != main").withColumnsRenamed({"node": "a", "n": "na"}).drop("main")
