@@ -163,6 +163,13 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
+def _is_early(at: str, n: str) -> Column:
+    """Whether a place in a prefix is among the first ninth of its set. Of two linked sets the
+    smaller one has a shared shingle there."""
+    most = 2 * SIMILARITY_PERCENT
+    return F.col(at) < F.col(n) - F.ceil(most * F.col(n) / (100 + SIMILARITY_PERCENT)) + 1
+
+
 def _similar_sizes(one: str, two: str) -> Column:
     return ((100 * F.col(one) >= SIMILARITY_PERCENT * F.col(two))
             & (100 * F.col(two) >= SIMILARITY_PERCENT * F.col(one)))
@@ -209,9 +216,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     inside = (members.join(groups.where("size > 1"), ["n"])
               .where((F.xxhash64("prefix") == F.col("key")) & (F.col("node") != F.col("first")))
               .select(F.col("first").alias("a"), F.col("node").alias("b")))
-    entries = members.select("node", F.explode("prefix").alias("shingle"))
-    centres = (entries.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-               .where("centre < last").drop("last"))
+    entries = (members.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
+               .select("node", "shingle", _is_early("at", "n").alias("early")))
+    centres = (entries.groupBy("shingle")
+               .agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.max("early").alias("any_early"))
+               .where("centre < last and any_early").drop("last", "any_early"))
     shared = saved(entries.join(centres, "shingle"))
 
     # 4. Links to the centre that shares most of a member's prefix.
@@ -229,11 +238,12 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                                     F.count(F.lit(1)).alias("parts"))
             .where("parts > 1").drop("parts"))
     apart = saved(placed.join(main, "shingle").join(members.select("node", "n"), "node"))
-    others = apart.select("shingle", F.col("node").alias("b"), F.col("n").alias("nb"),
+    others = apart.select("shingle", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("early").alias("early_b"),
                           F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"))
     rest = (apart.where("component != main").withColumnsRenamed({"node": "a", "n": "na"}).drop("main")
             .join(others, "shingle")
             .where((F.col("component") != F.col("other")) & (F.col("in_main") | (F.col("a") < F.col("b")))
+                   & F.when(F.col("na") <= F.col("nb"), F.col("early")).otherwise(F.col("early_b"))
                    & _similar_sizes("na", "nb"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.unionByName(_verified(rest, members, docs))
