@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 UNICODE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 )
+# The same characters as a list.
+UNICODE_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # Script and style elements with their content, from the opening tag to the
 # matching closing tag (any case, any attributes).
@@ -36,7 +38,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_unicode(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace, as Python's ``str.strip``."""
-    return F.regexp_replace(_c(col), f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", "")
+    return F.btrim(_c(col), F.lit(UNICODE_SPACES))
 
 
 def collapse_unicode_space(col: Column | str) -> Column:
@@ -75,7 +77,13 @@ def html_unescape_all(s: pd.Series) -> pd.Series:
 
 
 def tags_to_space(col: Column | str) -> Column:
-    return F.regexp_replace(_c(col), ANY_TAG, " ")
+    """Replace every tag with a space. No tag ends after the last '>', so the pattern is not
+    tried there: a long run of unclosed '<' would each time be read to its end."""
+    def replaced(text: Column) -> Column:
+        tail = F.substring_index(text, ">", -1)
+        head = F.left(text, F.length(text) - F.length(tail))
+        return F.concat(F.regexp_replace(head, ANY_TAG, " "), tail)
+    return F.transform(F.array(_c(col)), replaced)[0]
 
 
 def html_visible_text(col: Column | str) -> Column:

@@ -24,11 +24,18 @@ def strip_query_param(url: Column | str, name: str = "key") -> Column:
     return F.regexp_replace(c, rf"\?{name}=[^&#]*", "?")
 
 
+_VALUE = r'(?:null|"[^"\\]*+(?:\\.[^"\\]*+)*+")'
+_ROW = rf"\[\s*+(?:{_VALUE}\s*+(?:,\s*+{_VALUE}\s*+)*+)?\]"
+# A JSON array of arrays of strings or nulls, and nothing after it. Parsing alone would turn
+# numbers and objects into strings and ignore what follows the closing bracket.
+STRING_MATRIX = rf"^\s*+\[\s*+(?:{_ROW}\s*+(?:,\s*+{_ROW}\s*+)*+)?\]\s*+$"
+
+
 def _reason(payload: Column, matrix: Column) -> Column:
     all_arrays = F.forall(matrix, lambda e: e.isNotNull())
     return (
         F.when(payload.isNull(), "null_payload")
-        .when(matrix.isNull(), "malformed_json")
+        .when(matrix.isNull() | ~payload.rlike(STRING_MATRIX), "malformed_json")
         .when(~all_arrays, "malformed_json")
         .when(F.size(matrix) < 1, "no_header")
         .when(F.size(matrix) < 2, "no_data_rows")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators import chunking, documents
 from strata.plans.common import DEFAULT_RUN_TS, lakehouse
 from strata.sources.tables import table_scan
-from strata.streaming.sinks import BATCH_COLUMN, read_output, write_batch
+from strata.streaming.sinks import read_output, write_batch
 
 CHUNK_SCHEMA = ("chunk_id string, doc_id string, chunk_index int, chunk_text string, "
                 "chunk_char_count int, source_url string, source_path string, "
@@ -33,10 +33,7 @@ def start_document_stream(files: DataFrame, manifest: DataFrame, docs_path: str,
             sources, _ = documents.successful_sources(manifest, batch)
             docs = documents.document_table(sources, batch, run_ts)
             write_batch(docs, docs_path, batch_id)
-            # Chunk the documents as written, so text extraction is not repeated.
-            batch_docs = batch.sparkSession.read.parquet(
-                f"{docs_path}/{BATCH_COLUMN}={batch_id}")
-            write_batch(chunking.chunk_table(batch_docs, run_ts), chunks_path, batch_id)
+            write_batch(chunking.chunk_table(docs, run_ts), chunks_path, batch_id)
         finally:
             batch.unpersist()
 

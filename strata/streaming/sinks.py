@@ -1,35 +1,40 @@
 """Exactly-once micro-batch output.
 
-Each micro-batch writes its rows into a partition named by its batch id, replacing
-that partition. A batch that is replayed after a failure (Structured Streaming replays
-the last uncommitted batch with the same id and the same input) overwrites what its
-first attempt may have written, so after any number of stops and restarts every input
-row appears exactly once in the output. The first batch of a query replaces the whole
-output, so a query started afresh never mixes with rows of an earlier one.
+Each micro-batch writes its rows into a partition named by its stream and batch id, and
+replaces only that partition. A batch that is replayed after a failure (Structured
+Streaming replays the last uncommitted batch with the same id and the same input)
+overwrites what its first attempt may have written, so after any number of stops and
+restarts every input row appears exactly once in the output. The stream's id is kept in
+its checkpoint. A stream with a new checkpoint adds to the output and removes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STREAM_COLUMN = "stream_id"
 BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    mode = "static" if batch_id == 0 else "dynamic"
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    (df.withColumns({STREAM_COLUMN: F.lit(stream), BATCH_COLUMN: F.lit(batch_id).cast("bigint")})
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", mode)
-       .partitionBy(BATCH_COLUMN)
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(STREAM_COLUMN, BATCH_COLUMN)
        .parquet(path))
 
 
 def read_output(spark, path: str, schema: str | None = None) -> DataFrame:
-    """All committed rows of a batch-partitioned output, without the batch column."""
+    """All committed rows of a batch-partitioned output, without the batch columns.
+
+    With a ``schema``, an output that no batch has written yet has no rows. Any other
+    failure to read is raised."""
     try:
-        return spark.read.parquet(path).drop(BATCH_COLUMN)
-    except Exception:
-        if schema is None:
+        return spark.read.parquet(path).drop(STREAM_COLUMN, BATCH_COLUMN)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
