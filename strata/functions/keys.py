@@ -29,3 +29,9 @@ def compose_county_key(state: Column | str, county: Column | str) -> Column:
     Null when either part is null; padding never truncates.
     """
     return F.concat(pad_no_truncate(state, 2), pad_no_truncate(county, 3))
+
+
+def is_proper_key(col: Column | str, width: int) -> Column:
+    """Whether a key, without surrounding spaces, is 1 to ``width`` digits (0-9); false for null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.trim(c.cast("string")).rlike(rf"\A[0-9]{{1,{width}}}\z"), F.lit(False))

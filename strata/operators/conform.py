@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.keys import normalize_key
+from strata.functions.keys import is_proper_key, normalize_key
 
 LINEAGE_COLUMNS = ["ingestion_ts", "source_path", "source_system"]
 
@@ -39,10 +39,17 @@ def to_double(col: Column | str) -> Column:
     return F.when(ok, text.try_cast("double"))
 
 
-def conform_outcomes(bronze: DataFrame) -> DataFrame:
-    """Outcome Bronze rows to the eleven Silver outcome columns."""
+def conform_outcomes(bronze: DataFrame, strict_keys: bool = False) -> DataFrame:
+    """Outcome Bronze rows to the eleven Silver outcome columns.
+
+    With ``strict_keys`` a location that is not 1 to 5 digits gives no county, so that the
+    row is quarantined; otherwise it is padded or cut to five characters.
+    """
+    county = normalize_key("LocationID", 5)
+    if strict_keys:
+        county = F.when(is_proper_key("LocationID", 5), county)
     return bronze.select(
-        normalize_key("LocationID", 5).alias("county_fips"),
+        county.alias("county_fips"),
         F.col("Year").cast("int").alias("year"),
         F.trim("StateAbbr").alias("state_abbr"),
         F.trim("StateDesc").alias("state_name"),

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.keys import is_proper_key, normalize_key
 from strata.operators.conform import SILVER_OUTCOME_COLUMNS
 
 OUTCOME_KEY = ["county_fips", "measure_id", "year"]
@@ -156,3 +157,51 @@ def freshness(rows: DataFrame, as_of: datetime, max_age: timedelta,
     return agg.select(
         F.col(source_col).alias("source_system"), "latest_ingestion_ts", "rows",
         (F.col("latest_ingestion_ts") < age_limit).alias("is_stale"))
+
+
+def measure_year_trend(outcomes: DataFrame) -> DataFrame:
+    """Per county, measure and data year: the latest restated value, that of the year before
+    (null if there is none) and the change between them in percentage points.
+
+    The latest load of a year counts, and of different values in one load the greatest.
+    Rows reduce to one per year before the window, which then spans a measure's years.
+    """
+    value = F.max(F.struct("ingestion_ts", "data_value"))["data_value"]
+    yearly = (outcomes.where(F.col("year").isNotNull())
+              .groupBy("county_fips", "measure_id", "year").agg(value.alias("data_value")))
+    years = Window.partitionBy("county_fips", "measure_id").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    return (yearly.withColumn("prev_data_value", F.when(follows, F.lag("data_value").over(years)))
+            .withColumn("change", F.col("data_value") - F.col("prev_data_value")))
+
+
+def outcome_value_history(outcomes: DataFrame) -> DataFrame:
+    """The values that each county, measure and data year has had, and when each held.
+
+    A load is the rows of a key with one ingestion time, its value their greatest. A version
+    begins with the first load and with each one whose value differs from the load before
+    it, and lasts until the next version begins. Loads are reduced before the windows, which
+    then span the loads of one key.
+    """
+    loads = outcomes.groupBy(*OUTCOME_KEY, "ingestion_ts").agg(F.max("data_value").alias("data_value"))
+    in_time = Window.partitionBy(*OUTCOME_KEY).orderBy("ingestion_ts")
+    before = F.lag("data_value").over(in_time)
+    begins = loads.withColumn("_begins", before.isNull() | (before != F.col("data_value"))).where("_begins")
+    valid_to = F.lead("ingestion_ts").over(in_time)
+    return begins.select(
+        "county_fips", "measure_id", "year", F.row_number().over(in_time).alias("version"), "data_value",
+        F.col("ingestion_ts").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+
+
+def county_key_audit(bronze: DataFrame) -> DataFrame:
+    """Per county: how many Bronze rows reached it with a key of five digits, with a shorter
+    one that was padded, or with a malformed one that may belong elsewhere, and the distinct
+    malformed keys."""
+    key = F.trim(F.col("LocationID").cast("string"))
+    proper = is_proper_key("LocationID", 5)
+    exact = proper & (F.length(key) == 5)
+    return bronze.groupBy(normalize_key("LocationID", 5).alias("county_fips")).agg(
+        F.count_if(exact).alias("exact_rows"),
+        F.count_if(proper & ~exact).alias("padded_rows"),
+        F.count_if(~proper).alias("malformed_rows"),
+        F.sort_array(F.collect_set(F.when(~proper, key))).alias("malformed_keys"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Quality targets: groundedness, citation correctness and relevance at least these
@@ -49,3 +49,28 @@ def eval_scorecard(scored: DataFrame, targets: dict[str, float] = TARGETS) -> Da
         "responses", "grounded_rate", "citation_rate", "relevance_rate", "failure_rate",
         F.col("p95_latency_ms").cast("double").alias("p95_latency_ms"),
         F.coalesce(meets, F.lit(False)).alias("meets_targets"))
+
+
+def eval_run_comparison(scored: DataFrame) -> DataFrame:
+    """Each evaluation run against the run before it, on the questions that both scored:
+    pass rates, and how many questions began to fail or to pass.
+
+    A question passes a run if all its responses there are grounded, correctly cited,
+    relevant and not failed. Only the list of runs is ordered in one task.
+    """
+    good = ~F.col("failed") & F.col("grounded") & F.col("citation_correct") & F.col("relevant")
+    results = scored.groupBy("eval_run", "question_id").agg(
+        F.bool_and(F.coalesce(good, F.lit(False))).alias("passes"))
+    runs = scored.select("eval_run").distinct().withColumn(
+        "prev_eval_run", F.lag("eval_run").over(Window.orderBy("eval_run")))
+    before = results.select(F.col("eval_run").alias("prev_eval_run"), "question_id",
+                            F.col("passes").alias("passed"))
+    both = results.join(runs, "eval_run").join(before, ["prev_eval_run", "question_id"])
+    compared = both.groupBy("eval_run").agg(
+        F.count(F.lit(1)).alias("common_questions"),
+        F.avg(F.col("passes").cast("double")).alias("pass_rate"),
+        F.avg(F.col("passed").cast("double")).alias("prev_pass_rate"),
+        F.count_if(F.col("passed") & ~F.col("passes")).alias("newly_failing"),
+        F.count_if(~F.col("passed") & F.col("passes")).alias("newly_passing"))
+    return (runs.join(compared, "eval_run", "left")
+            .fillna(0, ["common_questions", "newly_failing", "newly_passing"]))

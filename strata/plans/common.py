@@ -9,8 +9,10 @@ keyed by the input folder so that two inputs never share output.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +55,23 @@ def stamp_lineage(df: DataFrame, source_path: str, source_system: str,
 
 @dataclass
 class StructuredInputs:
-    """Bronze and Silver DataFrames of one structured run (lazy, not yet written)."""
+    """Bronze and Silver DataFrames of one structured run (lazy, not yet written).
+
+    Indicators are loaded when first asked for, so jobs on outcomes alone need no survey data.
+    """
 
     outcome_bronze: DataFrame
-    indicator_bronze: DataFrame
-    indicator_rejects: DataFrame
-    snapshot_path: str
+    load_indicators: Callable[[], DataFrame]
     run_ts: datetime
+    strict_keys: bool = False
+
+    @cached_property
+    def indicator_bronze(self) -> DataFrame:
+        return self.load_indicators()
 
     @property
     def outcomes_flagged(self) -> DataFrame:
-        return flag_rows(conform_outcomes(self.outcome_bronze), outcome_rules())
+        return flag_rows(conform_outcomes(self.outcome_bronze, self.strict_keys), outcome_rules())
 
     @property
     def indicators_flagged(self) -> DataFrame:
@@ -137,21 +145,19 @@ def load_indicator_bronze(spark: SparkSession, snapshot_path: str, run_ts: datet
 
 
 def structured_inputs(spark: SparkSession, base_dir: str,
-                      run_ts: datetime = DEFAULT_RUN_TS) -> StructuredInputs:
-    """Land the indicator snapshot and expose the Bronze and Silver DataFrames.
+                      run_ts: datetime = DEFAULT_RUN_TS, strict_keys: bool = False) -> StructuredInputs:
+    """The Bronze and Silver DataFrames of a folder; the indicator snapshot is landed on
+    first use.
 
-    ``outcome_records`` is the outcome Bronze table as landed.
+    ``outcome_records`` is the outcome Bronze table as landed. ``strict_keys`` quarantines
+    outcome rows whose location is not 1 to 5 digits.
     """
-    lake = lakehouse(spark, base_dir)
-    _, rejects, snapshot = land_indicator_snapshot(
-        spark, base_dir, lake.path("landing/indicator_snapshots"))
-    return StructuredInputs(
-        outcome_bronze=table_scan(spark, base_dir, "outcome_records"),
-        indicator_bronze=load_indicator_bronze(spark, snapshot, run_ts),
-        indicator_rejects=rejects,
-        snapshot_path=snapshot,
-        run_ts=run_ts,
-    )
+    def indicators() -> DataFrame:
+        _, _, snapshot = land_indicator_snapshot(
+            spark, base_dir, lakehouse(spark, base_dir).path("landing/indicator_snapshots"))
+        return load_indicator_bronze(spark, snapshot, run_ts)
+
+    return StructuredInputs(table_scan(spark, base_dir, "outcome_records"), indicators, run_ts, strict_keys)
 
 
 def gold_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.operators import audit, dimensions, gold as gold_ops, quality
 from strata.operators.conform import SILVER_OUTCOME_COLUMNS
@@ -22,7 +22,7 @@ from strata.plans.common import (
 )
 from strata.session import use_shared_checkpoints
 from strata.sources.csv import csv_scan
-from strata.sources.tables import table_scan
+from strata.sources.tables import table_if_exists, table_scan
 
 # Columns of a landed outcome extract and their types.
 OUTCOME_SOURCE_SCHEMA = (
@@ -94,21 +94,24 @@ def indicators_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.overwrite(bronze, "bronze_indicators")
 
 
-def bronze_gate_report(spark: SparkSession, inputs: StructuredInputs) -> DataFrame:
-    return quality.bronze_gate(spark, {
-        "outcome_records": inputs.outcome_bronze,
-        "bronze_indicators": inputs.indicator_bronze,
-    })
+def bronze_gate_report(spark: SparkSession, outcomes: DataFrame | None,
+                       indicators: DataFrame | None) -> DataFrame:
+    return quality.bronze_gate(spark, {"outcome_records": outcomes, "bronze_indicators": indicators})
 
 
 def bronze_gate(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Report of the Bronze checks, written as a table.
 
     With ``fail_on_error`` the job raises after writing the report when a table fails;
-    the structured refresh always does, before any Silver table is written.
+    the structured refresh always does, before any Silver table is written. An absent table
+    is reported; indicators are absent if there are no survey responses to load them from.
     """
-    report = bronze_gate_report(spark, structured_inputs(spark, base_dir))
     lake = lakehouse(spark, base_dir)
+    indicators = None
+    if table_if_exists(spark, base_dir, "acs_responses") is not None:
+        _, _, snapshot = land_indicator_snapshot(spark, base_dir, lake.path("landing/indicator_snapshots"))
+        indicators = load_indicator_bronze(spark, snapshot, DEFAULT_RUN_TS)
+    report = bronze_gate_report(spark, table_if_exists(spark, base_dir, "outcome_records"), indicators)
     report = lake.overwrite(report, "bronze_gate_report")
     if fail_on_error:
         enforce(report, F.col("passed"), "Bronze gate")
@@ -133,10 +136,12 @@ def _write_silver(lake, inputs: StructuredInputs) -> dict[str, DataFrame]:
     return out
 
 
-def silver_outcomes_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def silver_outcomes_refresh(spark: SparkSession, base_dir: str, strict_keys: bool = False) -> DataFrame:
     """Conform outcome Bronze, apply the five rules, write clean and quarantine tables
-    and publish the clean rows under a second name; returns the clean rows."""
-    inputs = structured_inputs(spark, base_dir)
+    and publish the clean rows under a second name; returns the clean rows.
+
+    ``strict_keys`` also quarantines rows whose location is not 1 to 5 digits."""
+    inputs = structured_inputs(spark, base_dir, strict_keys=strict_keys)
     lake = lakehouse(spark, base_dir)
     clean = lake.overwrite(inputs.silver_outcomes, "silver_outcomes")
     lake.overwrite(inputs.outcome_quarantine, "outcome_quarantine")
@@ -211,9 +216,11 @@ def gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """The Gold table last written by ``gold_refresh`` or ``structured_refresh``; the
     dashboard operators run on it directly, and a measure filter reads one folder."""
-    stored = lakehouse(spark, base_dir).read(GOLD_TABLE)
-    return stored.select(*[F.col(c).cast("string").alias(c) if c == "measure_id" else c
-                           for c in gold_ops.GOLD_COLUMNS])
+    lake = lakehouse(spark, base_dir)
+    # The folder names of measures are text, even where all of them look like numbers.
+    schema = StructType([StructField(f.name, StringType()) if f.name == "measure_id" else f
+                         for f in lake.read(GOLD_TABLE).schema])
+    return spark.read.schema(schema).parquet(lake.path(GOLD_TABLE)).select(*gold_ops.GOLD_COLUMNS)
 
 
 def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
@@ -257,27 +264,13 @@ def structured_refresh(spark: SparkSession, base_dir: str,
     lake.overwrite(rejects, "landing_indicator_rejects")
     indicator_bronze = lake.overwrite(load_indicator_bronze(spark, snapshot, run_ts),
                                       "bronze_indicators")
-    inputs = StructuredInputs(
-        outcome_bronze=table_scan(spark, base_dir, "outcome_records"),
-        indicator_bronze=indicator_bronze,
-        indicator_rejects=rejects,
-        snapshot_path=snapshot,
-        run_ts=run_ts,
-    )
-    report = lake.overwrite(bronze_gate_report(spark, inputs), "bronze_gate_report")
+    outcome_bronze = table_if_exists(spark, base_dir, "outcome_records")
+    report = lake.overwrite(bronze_gate_report(spark, outcome_bronze, indicator_bronze), "bronze_gate_report")
     enforce(report, F.col("passed"), "Bronze gate")
 
-    # Clean rows, quarantined rows and the run metrics all derive from the flagged
-    # rows: keep them (memory, spilling to disk) so that Bronze is read once. A lost
-    # block is recomputed from the scan.
-    flagged = [inputs.outcomes_flagged.persist(StorageLevel.MEMORY_AND_DISK),
-               inputs.indicators_flagged.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        silver = _write_silver(lake, inputs)
-        lake.append(silver_metrics(inputs), "dq_silver_runs")
-    finally:
-        for df in flagged:
-            df.unpersist()
+    inputs = StructuredInputs(outcome_bronze, lambda: indicator_bronze, run_ts)
+    silver = _write_silver(lake, inputs)
+    lake.append(silver_metrics(inputs), "dq_silver_runs")
 
     gold = lake.overwrite(
         gold_ops.gold_fact(silver["silver_outcomes"], silver["silver_indicators"]),
@@ -363,6 +356,22 @@ def outcome_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_outcomes(spark, base_dir, structured_inputs(spark, base_dir).silver_outcomes)
 
 
+def measure_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-on-year change of every county's latest restated measures."""
+    return dimensions.measure_year_trend(structured_inputs(spark, base_dir).silver_outcomes)
+
+
+def outcome_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value a county's measure has had per data year, with the load times between
+    which it held, so that past reports can be reproduced."""
+    return dimensions.outcome_value_history(structured_inputs(spark, base_dir).silver_outcomes)
+
+
+def county_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per county by how their landed location key was written."""
+    return dimensions.county_key_audit(table_scan(spark, base_dir, "outcome_records"))
+
+
 def latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.latest_runs(table_scan(spark, base_dir, "dq_run_log"))
 

@@ -357,3 +357,66 @@ SELECT question_id, responses, grounded_rate, citation_rate, relevance_rate, fai
        coalesce(grounded_rate >= 0.80 AND citation_rate >= 0.85 AND relevance_rate >= 0.80
                 AND failure_rate < 0.10 AND p95_latency_ms <= 15000, false) AS meets_targets
 FROM per"""
+
+MEASURE_YEAR_TREND_SQL = "WITH " + _OUTCOMES_FLAGGED.strip() + r"""
+, yearly AS (
+  SELECT county_fips, measure_id, year, max(data_value) AS data_value
+  FROM silver_outcomes s
+  WHERE year IS NOT NULL AND ingestion_ts = (
+    SELECT max(ingestion_ts) FROM silver_outcomes l
+    WHERE l.county_fips = s.county_fips AND l.measure_id = s.measure_id AND l.year = s.year)
+  GROUP BY ALL
+)
+SELECT y.county_fips, y.measure_id, y.year, y.data_value, p.data_value AS prev_data_value,
+       y.data_value - p.data_value AS change
+FROM yearly y LEFT JOIN yearly p
+  ON p.county_fips = y.county_fips AND p.measure_id = y.measure_id AND p.year = y.year - 1"""
+
+OUTCOME_VALUE_HISTORY_SQL = "WITH " + _OUTCOMES_FLAGGED.strip() + r"""
+, loads AS (
+  SELECT county_fips, measure_id, year, ingestion_ts, max(data_value) AS data_value
+  FROM silver_outcomes GROUP BY ALL
+), compared AS (
+  SELECT *, lag(data_value) OVER (PARTITION BY county_fips, measure_id, year ORDER BY ingestion_ts) AS before
+  FROM loads
+), begun AS (
+  SELECT * FROM compared WHERE before IS DISTINCT FROM data_value
+)
+SELECT county_fips, measure_id, year,
+       CAST(count(*) OVER (w ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version, data_value,
+       ingestion_ts AS valid_from, lead(ingestion_ts) OVER w AS valid_to,
+       lead(ingestion_ts) OVER w IS NULL AS is_current
+FROM begun WINDOW w AS (PARTITION BY county_fips, measure_id, year ORDER BY ingestion_ts)"""
+
+COUNTY_KEY_AUDIT_SQL = r"""
+WITH keys AS (
+  SELECT trim(CAST(LocationID AS VARCHAR), ' ') AS key FROM outcome_records
+), judged AS (
+  SELECT lpad(key, 5, '0') AS county_fips, key,
+         CASE WHEN regexp_full_match(key, '[0-9]{5}') THEN 'exact'
+              WHEN regexp_full_match(key, '[0-9]{1,4}') THEN 'padded' ELSE 'malformed' END AS kind
+  FROM keys
+)
+SELECT county_fips, count(*) FILTER (WHERE kind = 'exact') AS exact_rows,
+       count(*) FILTER (WHERE kind = 'padded') AS padded_rows,
+       count(*) FILTER (WHERE kind = 'malformed') AS malformed_rows,
+       coalesce(list_sort(list(DISTINCT key) FILTER (WHERE kind = 'malformed' AND key IS NOT NULL)), []) AS malformed_keys
+FROM judged GROUP BY county_fips"""
+
+EVAL_RUN_COMPARISON_SQL = r"""
+WITH results AS (
+  SELECT eval_run, question_id,
+         min(CASE WHEN NOT failed AND grounded AND citation_correct AND relevant THEN 1 ELSE 0 END) AS passes
+  FROM answer_scores GROUP BY ALL
+), runs AS (
+  SELECT r.eval_run, max(b.eval_run) AS prev_eval_run
+  FROM (SELECT DISTINCT eval_run FROM results) r
+  LEFT JOIN (SELECT DISTINCT eval_run FROM results) b ON b.eval_run < r.eval_run GROUP BY ALL
+)
+SELECT r.eval_run, r.prev_eval_run, count(b.question_id) AS common_questions,
+       avg(n.passes) FILTER (WHERE b.question_id IS NOT NULL) AS pass_rate, avg(b.passes) AS prev_pass_rate,
+       count(*) FILTER (WHERE b.passes = 1 AND n.passes = 0) AS newly_failing,
+       count(*) FILTER (WHERE b.passes = 0 AND n.passes = 1) AS newly_passing
+FROM runs r JOIN results n ON n.eval_run = r.eval_run
+LEFT JOIN results b ON b.eval_run = r.prev_eval_run AND b.question_id = n.question_id
+GROUP BY ALL"""

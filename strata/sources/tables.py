@@ -14,6 +14,21 @@ def table_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_absent(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def table_if_exists(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The table ``name`` of a folder, or None if the folder has none."""
+    try:
+        return table_scan(spark, base_dir, name)
+    except AnalysisException as error:
+        if not is_absent(error):
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Tables stored as Parquet folders under ``root/schema``.
@@ -40,9 +55,8 @@ class Lakehouse:
         if partition_by:
             (df.hint("rebalance", *partition_by).write.mode("overwrite")
                .partitionBy(*partition_by).parquet(self.path(name)))
-            # Partition values come back with inferred types; restore the written ones.
-            stored = self.read(name)
-            return stored.select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])
+            # Folder names carry no types: read them with the written ones ('007' is no number).
+            return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
@@ -56,7 +70,9 @@ class Lakehouse:
     def read_if_exists(self, name: str) -> DataFrame | None:
         try:
             return self.read(name)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
             return None
 
     def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
@@ -92,7 +108,9 @@ class Lakehouse:
         """The version ``name`` currently points at, or None before its first version."""
         try:
             pointer = self.spark.read.parquet(f"{self.path(name)}/current")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
             return None
         row = pointer.first()
         return None if row is None else self.spark.read.parquet(row["path"])

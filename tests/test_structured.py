@@ -271,3 +271,35 @@ def test_results_of_several_jobs_can_be_held_at_once(spark, sf001):
     second = dashboard.kpi_by_measure(spark, sf001)
     third = structured.silver_indicators_refresh(spark, sf001)
     assert first.count() == 1 and second.count() > 0 and third.count() > 0
+
+
+# Made-up outcome rows for the tests below.
+def _outcomes(spark, locations):
+    rows = [(loc, 2022, "AL", "Alabama", "Autauga", measure, "m", "10.5") for loc, measure in locations]
+    return spark.createDataFrame(
+        rows, "LocationID string, Year int, StateAbbr string, StateDesc string, LocationName string, "
+              "MeasureId string, Measure string, Data_Value string").selectExpr(
+        "*", "timestamp'2024-01-01' ingestion_ts", "'p' source_path", "'s' source_system")
+
+
+def test_outcome_jobs_need_no_survey_data_and_the_gate_reports_its_absence(spark, tmp_path):
+    _outcomes(spark, [("1001", "OBESITY")]).write.parquet(f"{tmp_path}/outcome_records.parquet")
+    assert structured.county_dimension(spark, str(tmp_path)).count() == 1
+    report = {r["table_name"]: r["first_failure"] for r in structured.bronze_gate(spark, str(tmp_path)).collect()}
+    assert report == {"outcome_records": None, "bronze_indicators": "missing_table"}
+
+
+def test_strict_keys_quarantine_malformed_locations(spark, tmp_path):
+    _outcomes(spark, [("1001", "A"), (" 01003 ", "B"), ("1234567", "C"), ("12345\n", "D")]).write.parquet(
+        f"{tmp_path}/outcome_records.parquet")
+    kept = lambda strict: sorted(r["measure_id"] for r in structured.silver_outcomes_refresh(
+        spark, str(tmp_path), strict_keys=strict).collect())
+    assert kept(False) == ["A", "B", "C", "D"]
+    assert kept(True) == ["A", "B"]
+
+
+def test_partition_keys_that_look_like_numbers_stay_text(spark, tmp_path):
+    from strata.sources.tables import Lakehouse
+    rows = spark.createDataFrame([("007", 1), ("08", 2)], "measure_id string, n int")
+    stored = Lakehouse(spark, str(tmp_path)).overwrite(rows, "t", partition_by=["measure_id"])
+    assert sorted(map(tuple, stored.collect())) == [("007", 1), ("08", 2)]
