@@ -151,7 +151,7 @@ def enforce(report: DataFrame, passed: Column, what: str) -> None:
     failing = report.where(~F.coalesce(passed, F.lit(False)))
     if not failing.isEmpty():
         shown = [r.asDict() for r in failing.limit(20).collect()]
-        raise GateFailure(f"{what} failed: {shown}")
+        raise GateFailure(f"{what} failed: {failing.count()} rows, of which {len(shown)} follow: {shown}")
 
 
 def bronze_gate(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
