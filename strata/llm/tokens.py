@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,52 +24,69 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; the tokenizer's own threads would compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.lengths = np.zeros(1024, dtype=np.int64)
-        self.starts = np.zeros(1024, dtype=np.int64)
+        # An open-addressed table: the hash of a word, and where its ids lie in ``ids``.
+        self.keys = np.zeros(2 * MAX_KNOWN_WORDS, dtype=np.uint64)
+        self.starts = np.zeros(len(self.keys), dtype=np.int64)
+        self.lengths = np.zeros(len(self.keys), dtype=np.int32)
         self.ids = np.zeros(8192, dtype=np.uint32)
-        self.used = 0
+        self.known = self.used = 0
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash in the table, or the free one that it would take."""
+        last = len(self.keys) - 1
+        slots = (hashes & np.uint64(last)).astype(np.int64)
+        held = self.keys[slots]
+        taken = np.flatnonzero((held != hashes) & (held != 0))
+        while len(taken):
+            slots[taken] = (slots[taken] + 1) & last
+            held = self.keys[slots[taken]]
+            taken = taken[(held != hashes[taken]) & (held != 0)]
+        return slots
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Add words that are not in the table, each once."""
         found = self._encode(texts)
-        total, n = sum(map(len, found)), len(self.known)
-        while n + len(found) > len(self.lengths):
-            self.lengths = np.concatenate((self.lengths, np.zeros_like(self.lengths)))
-            self.starts = np.concatenate((self.starts, np.zeros_like(self.starts)))
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        starts = self.used + np.cumsum(lengths) - lengths
+        total = int(lengths.sum())
         while self.used + total > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        self.lengths[n:n + len(found)] = lengths
-        self.starts[n:n + len(found)] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used:self.used + total] = np.fromiter(
-            (i for ids in found for i in ids), dtype=np.uint32, count=total)
+        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=total)
         self.used += total
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        self.known += len(found)
+        left = np.arange(len(found))
+        while len(left):  # of several words that would take one slot, the first gets it
+            slots, winners = np.unique(self._slots(hashes[left]), return_index=True)
+            rows = left[winners]
+            self.keys[slots], self.starts[slots], self.lengths[slots] = hashes[rows], starts[rows], lengths[rows]
+            left = np.delete(left, winners)
 
     def _words(self, data: np.ndarray, hashes: np.ndarray, first: np.ndarray,
                last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's words, and where each word's ids start (one entry more)."""
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > MAX_KNOWN_WORDS:
+        slots = self._slots(hashes)
+        new = np.flatnonzero(self.keys[slots] != hashes)
+        if self.known + len(new) > MAX_KNOWN_WORDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.known]
-        if new:
-            raw = data.tobytes()
-            at = example[new]
-            self._learn([keys[k] for k in new],
-                        [raw[a:b].decode("utf-8", "replace") for a, b in zip(first[at].tolist(), last[at].tolist())])
-        rows = np.fromiter((self.known[h] for h in keys), dtype=np.int64, count=len(keys))[which]
-        lengths = self.lengths[rows]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        places = np.arange(ends[-1]) + np.repeat(self.starts[rows] - ends[:-1], lengths)
+            new = np.arange(len(hashes))
+        if len(new):
+            distinct, example = np.unique(hashes[new], return_index=True)
+            raw, at = data.tobytes(), new[example]
+            self._learn(distinct, [raw[a:b].decode("utf-8", "replace")
+                                   for a, b in zip(first[at].tolist(), last[at].tolist())])
+            slots[new] = self._slots(hashes[new])
+        lengths = self.lengths[slots]
+        ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        places = np.arange(ends[-1]) + np.repeat(self.starts[slots] - ends[:-1], lengths)
         return self.ids[places], ends
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
