@@ -71,18 +71,19 @@ def survey_payload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_outcome_bronze(spark: SparkSession, landing_path: str,
-                        run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+                        run_ts: datetime = DEFAULT_RUN_TS, multi_line: bool = True) -> DataFrame:
     """Landed outcome CSV files (with a header) read with the source column types and
-    stamped with lineage: ``source_path`` is the landing folder."""
-    return stamp_lineage(csv_scan(spark, landing_path, schema=OUTCOME_SOURCE_SCHEMA),
+    stamped with lineage: ``source_path`` is the landing folder. ``multi_line=False`` splits
+    large files over tasks and needs files in which no value spans lines."""
+    return stamp_lineage(csv_scan(spark, landing_path, OUTCOME_SOURCE_SCHEMA, multi_line),
                          landing_path, OUTCOME_SOURCE_SYSTEM, run_ts)
 
 
 def outcomes_bronze_refresh(spark: SparkSession, base_dir: str, landing_path: str,
-                            run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+                            run_ts: datetime = DEFAULT_RUN_TS, multi_line: bool = True) -> DataFrame:
     """Full refresh of the outcome Bronze table from landed CSV files."""
     lake = lakehouse(spark, base_dir)
-    return lake.overwrite(load_outcome_bronze(spark, landing_path, run_ts), "bronze_outcomes")
+    return lake.overwrite(load_outcome_bronze(spark, landing_path, run_ts, multi_line), "bronze_outcomes")
 
 
 def indicators_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:

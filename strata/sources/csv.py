@@ -24,9 +24,13 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a header CSV; with no schema the column types are inferred from the data."""
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             multi_line: bool = True) -> DataFrame:
+    """Read a header CSV; with no schema the column types are inferred from the data.
+
+    A file whose values may span lines is read by one task. Where no value does, as in bulk
+    extracts, ``multi_line=False`` lets Spark split large files."""
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
