@@ -7,6 +7,7 @@ is decoding HTML character references, which Spark has no built-in for.
 from __future__ import annotations
 
 import html
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,11 +24,9 @@ UNICODE_SPACE_CLASS = (
 # The same characters as a list.
 UNICODE_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
-# Script and style elements with their content, from the opening tag to the
-# matching closing tag (any case, any attributes).
-SCRIPT_STYLE_ELEMENTS = r"(?is)<(script|style).*?</\1>"
-# Elements that carry page chrome rather than content.
-CHROME_ELEMENTS = r"(?is)<(script|style|nav|header|footer).*?</\1>"
+# Elements whose content is code, and those that carry page chrome rather than content.
+CODE_ELEMENTS = ("script", "style")
+CHROME_ELEMENTS = (*CODE_ELEMENTS, "nav", "header", "footer")
 # Any remaining tag: '<', one or more characters other than '>', then '>'.
 ANY_TAG = r"<[^>]+>"
 
@@ -76,6 +75,24 @@ def html_unescape_all(s: pd.Series) -> pd.Series:
     return s.map(lambda arr: None if arr is None else [_unescape_value(v) for v in arr])
 
 
+def without_elements(col: Column | str, names: tuple[str, ...]) -> Column:
+    """Remove elements from the opening tag to the next closing tag of that name (any case,
+    any attributes) from text decoded by ``decode_utf8``.
+
+    An opening tag after the last closing one of its name stays. It is marked with U+FFFD,
+    which decoded text never holds, so that the pattern does not read on to the end from each."""
+    def mark(name: str) -> Callable[[Column], Column]:
+        def marked(text: Column) -> Column:
+            head = F.length(F.regexp_extract(text, rf"(?is)\A.*</{name}>", 0))
+            tail = F.right(text, F.length(text) - head)
+            return F.concat(F.left(text, head), F.regexp_replace(tail, f"(?i)<(?={name})", "<\uFFFD"))
+        return marked
+    text = F.array(_c(col))
+    for name in names:
+        text = F.transform(text, mark(name))
+    return F.replace(F.regexp_replace(text[0], rf"(?is)<({'|'.join(names)}).*?</\1>", ""), F.lit("\uFFFD"), F.lit(""))
+
+
 def tags_to_space(col: Column | str) -> Column:
     """Replace every tag with a space. No tag ends after the last '>', so the pattern is not
     tried there: a long run of unclosed '<' would each time be read to its end."""
@@ -89,7 +106,7 @@ def tags_to_space(col: Column | str) -> Column:
 def html_visible_text(col: Column | str) -> Column:
     """Visible text of decoded HTML: scripts and styles removed, tags dropped,
     references decoded, whitespace collapsed and both ends stripped."""
-    no_scripts = F.regexp_replace(_c(col), SCRIPT_STYLE_ELEMENTS, "")
+    no_scripts = without_elements(col, CODE_ELEMENTS)
     decoded = html_unescape(tags_to_space(no_scripts))
     return strip_unicode(collapse_unicode_space(decoded))
 

@@ -17,7 +17,7 @@ from strata.functions.ids import stable_id
 from strata.functions.partitions import spread_for_text_work
 from strata.functions.text import (
     CHROME_ELEMENTS, collapse_unicode_space, decode_utf8, html_tag_text,
-    html_unescape_all, html_visible_text, strip_unicode, tags_to_space,
+    html_unescape_all, html_visible_text, strip_unicode, tags_to_space, without_elements,
 )
 
 DOCUMENT_COLUMNS = [
@@ -137,7 +137,7 @@ def page_lines(files: DataFrame) -> DataFrame:
     collapsed and ends stripped (empty lines stay in the array).
     """
     html = spread_for_text_work(files.where(~is_pdf_path("path")).select("path", "content")).select(
-        "path", F.regexp_replace(decode_utf8("content"), CHROME_ELEMENTS, "").alias("body"))
+        "path", without_elements(decode_utf8("content"), CHROME_ELEMENTS).alias("body"))
     tagless = F.transform(F.split(F.col("body"), "\n"), lambda s: tags_to_space(s))
     cleaned = F.transform(html_unescape_all(tagless),
                           lambda s: strip_unicode(collapse_unicode_space(s)))

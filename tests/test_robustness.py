@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from strata.functions.text import strip_unicode, tags_to_space
+from strata.functions.text import CODE_ELEMENTS, strip_unicode, tags_to_space, without_elements
 from strata.operators.chunking import chunk_fixed
 from strata.sources.survey import payload_rows
 from strata.streaming.sinks import read_output, write_batch
@@ -36,6 +36,17 @@ def test_text_steps_are_linear(spark):
     assert chunks > size / 400 and time.monotonic() - started < 60
 
 
+def test_unclosed_elements_stay_and_are_read_once(spark):
+    # Made-up markup with opening tags that nothing closes.
+    run = "<script " * 100_000
+    texts = [run, f"{run}</script>{run}<STYLE a>x</style>y", "<style>a<script>b</STYLE>c</script>d<script>e", None]
+    started = time.monotonic()
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, content string")
+    got = [r[0] for r in frame.orderBy("id").select(without_elements("content", CODE_ELEMENTS)).collect()]
+    assert got == [run, run + "y", "c</script>d<script>e", None]
+    assert time.monotonic() - started < 60
+
+
 def test_batches_of_another_stream_are_kept(spark):
     path = spark.sparkContext.getCheckpointDir() + "/stream-output"
     assert read_output(spark, path, "a long").count() == 0
