@@ -10,8 +10,9 @@ The score is the log10 probability of the whole text. Beside it stands that of a
 word-frequency model over the same words, where a word seen c times among N with V distinct
 ones has the probability (c + 1) / (N + V + 1).
 
-A model holds at most ``max_grams`` byte runs, the most frequent; rarer ones are predicted
-from shorter contexts. Frequent words are counted by every task alone, the rest by a join.
+Up to ``max_grams`` different byte runs, every task holds the whole model. Beyond that it
+holds the probabilities of the most frequent runs, and the others are worked out once each
+from tables of all counts and joined. Words are looked up likewise. The scores are the same.
 
 Odd input: a null or empty text has only the end symbol; a null doc_id counts as training;
 repeated rows are each counted and scored; other columns than doc_id and text are not read;
@@ -213,43 +214,130 @@ class ByteModel:
         return result
 
 
+class FrequentRuns:
+    """Known log10 probabilities of some runs; NaN for all others."""
+
+    def __init__(self, runs: np.ndarray, scores: np.ndarray) -> None:
+        self.find_run = _Lookup(runs)
+        self.scores = np.append(scores[self.find_run.order], np.nan).astype(np.float32)
+
+    def score(self, grams: np.ndarray) -> np.ndarray:
+        return self.scores[self.find_run.find(grams)].astype(np.float64)
+
+
+def _last(run: Column | str, size: int) -> Column:
+    """The last ``size`` bytes of a run."""
+    return (F.col(run) if isinstance(run, str) else run).bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+
+class RunTables:
+    """The model of ``ByteModel`` as tables, for any number of runs.
+
+    Every join is between runs and their endings one byte shorter, or between runs and their
+    contexts, so that at most 256 rows share a key."""
+
+    def __init__(self, grams: DataFrame) -> None:
+        self.runs = {ORDER: grams.select(F.col("key").alias("run"), "n")}
+        for k in range(ORDER - 1, -1, -1):
+            self.runs[k] = saved(self.runs[k + 1].groupBy(_last("run", k + 1).alias("run")).agg(F.sum("n").alias("n")))
+        self.contexts: dict[int, DataFrame] = {}
+        log = lambda x: F.log10(F.greatest(x, F.lit(1)))
+        for k in range(ORDER + 1):
+            runs, context = self.runs[k], F.shiftright("run", 8).alias("context")
+            sums = [F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")]
+            if k:
+                below = self.runs[k - 1].toDF("low_run", "low_n")
+                low = self.contexts[k - 1].select(F.col("context").alias("low_context"), F.col("total").alias("low_total"),
+                                                  F.col("distinct").alias("low_distinct"))
+                found = (runs.join(below, _last("run", k) == F.col("low_run"))
+                         .groupBy(context).agg(*sums, F.sum("low_n").alias("seen"))
+                         .join(low, _last("context", k - 1) == F.col("low_context"))
+                         .withColumn("rest_total", F.col("low_total") - F.col("seen"))
+                         .withColumn("rest_distinct", F.col("low_distinct") - F.col("distinct")))
+            else:
+                found = runs.groupBy(context).agg(*sums).withColumns({"rest_total": F.lit(0), "rest_distinct": F.lit(0)})
+            own, rest = log(F.col("total") + F.col("distinct")), log(F.col("rest_total") + F.col("rest_distinct"))
+            self.contexts[k] = saved(found.select(
+                "context", "total", "distinct", own.alias("own"), (log(F.col("distinct")) - own).alias("escape"), rest.alias("rest"),
+                F.when(F.col("rest_distinct") > 0, log(F.col("rest_distinct")) - rest).otherwise(0.0).alias("rest_escape")))
+
+    def frequent(self, least: int) -> DataFrame:
+        """The runs seen at least ``least`` times and their log10 probabilities."""
+        return (self.runs[ORDER].where(F.col("n") >= least)
+                .join(self.contexts[ORDER], F.shiftright("run", 8) == F.col("context"))
+                .select("run", (F.log10("n") - F.col("own")).alias("score")))
+
+    def score(self, wanted: DataFrame) -> DataFrame:
+        """The log10 probability of the last byte of each ``run`` of ``wanted``, from the shortest context up.
+
+        ``left`` is what is paid below a context in which the byte has not been seen."""
+        unseen = -float(np.log10(max(1, 256 - self.runs[0].count())))
+        answers = None
+        for k in range(ORDER + 1):
+            asked = (wanted.select(_last("run", k + 1).alias("run")).distinct()
+                     .join(self.runs[k], "run", "left")
+                     .join(self.contexts[k], F.shiftright("run", 8) == F.col("context"), "left"))
+            left, shorter = F.lit(unseen), F.lit(unseen)
+            if answers is not None:
+                asked = asked.join(answers.toDF("low_run", "low_n", "low_left", "low_score"), _last("run", k) == F.col("low_run"))
+                left = (F.when(F.col("low_n").isNotNull(), F.log10("low_n") - F.col("rest"))
+                        .otherwise(F.col("rest_escape") + F.col("low_left")))
+                shorter = F.col("low_score")
+            answers = asked.select("run", "n", left.alias("left"), F.when(F.col("own").isNull(), shorter)
+                                   .when(F.col("n").isNotNull(), F.log10("n") - F.col("own"))
+                                   .otherwise(F.col("escape") + left).alias("score"))
+        return answers.select("run", "score")
+
+
 def _score(model, words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_model, (find_word, log_word) = model.value, words.value
         for batch in batches:
-            rows, score, base, n, rare = [], 0.0, 0.0, 0, []
+            rows, score, base, n, rare, runs = [], 0.0, 0.0, 0, [], []
             for stream, starts, ends, hashes, spans, more in _streams(batch.column(1)):
-                values = np.concatenate(([0.0], np.cumsum(byte_model.score(_grams(stream)))))
+                grams = _grams(stream)
+                values = byte_model.score(grams)
+                open_ = np.isnan(values)
+                values = np.concatenate(([0.0], np.cumsum(np.where(open_, 0.0, values))))
                 keys = hashes.view(np.int64)
                 row = find_word.find(keys)
                 known = np.where(row >= 0, log_word[row], 0.0) if len(log_word) else np.zeros(len(keys))
                 for k, (a, b) in enumerate(zip(spans[:-1], spans[1:])):
-                    score += values[ends[k] - ORDER] - values[starts[k] - ORDER]
+                    start, end = starts[k] - ORDER, ends[k] - ORDER
+                    score += values[end] - values[start]
+                    runs.append(grams[start:end][open_[start:end]])
                     base += known[a:b].sum()
                     n += b - a
                     rare.append(keys[a:b][row[a:b] < 0])
                     if not more:
-                        rows.append((score, base, n + 1, np.concatenate(rare)))
-                        score, base, n, rare = 0.0, 0.0, 0, []
-            bounds = np.cumsum([0, *[len(r[3]) for r in rows]], dtype=np.int32)
+                        rows.append((score, base, n + 1, np.concatenate(rare), np.concatenate(runs)))
+                        score, base, n, rare, runs = 0.0, 0.0, 0, [], []
             yield pa.record_batch({
                 "doc_id": batch.column(0), "score": pa.array([r[0] for r in rows], pa.float64()),
                 "frequent": pa.array([r[1] for r in rows], pa.float64()), "n_tokens": pa.array([r[2] for r in rows], pa.int64()),
-                "rare": pa.ListArray.from_arrays(bounds, np.concatenate([*[r[3] for r in rows], np.empty(0, np.int64)]))})
+                "rare": _lists([r[3] for r in rows]), "runs": _lists([r[4] for r in rows])})
     return run
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys and counts of the rows above the smallest count that leaves at most ``limit``
-    rows, and that count."""
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype=np.int32),
+                                    np.concatenate([*values, np.empty(0, np.int64)]))
+
+
+def _least_count(counts: DataFrame, limit: int) -> int:
+    """A count that at most ``limit`` rows reach; 1 if all rows are within the limit."""
     least, total = 1, counts.count()
     while total > limit:
         least *= 2
         total = counts.where(F.col("n") >= least).count()
-    table = counts.where(F.col("n") >= least).select("key", "n").toArrow()
-    keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
+    return least
+
+
+def _by_key(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of ``pairs``, in order of the first."""
+    keys, values = (column.to_numpy() for column in pairs.toArrow().columns)
     order = np.argsort(keys)
-    return keys[order], n[order], least
+    return keys[order], values[order]
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out", max_grams: int = MAX_GRAMS,
@@ -262,14 +350,17 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", max_grams: int
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     every = float(np.log10(size["tokens"] + size["distinct"] + 1))
-    grams, gram_counts, _ = _most_frequent(counts.where(F.col("kind") == _GRAM), max_grams)
-    model = context.broadcast(ByteModel(grams, gram_counts))
-    keys, n, least = _most_frequent(words, frequent_words)
+    grams = counts.where(F.col("kind") == _GRAM).select("key", "n")
+    least_run = _least_count(grams, max_grams)
+    tables = RunTables(grams) if least_run > 1 else None
+    model = context.broadcast(FrequentRuns(*_by_key(tables.frequent(least_run))) if tables else ByteModel(*_by_key(grams)))
+    least = _least_count(words, frequent_words)
+    keys, n = _by_key(words.where(F.col("n") >= least))
     find = _Lookup(keys)
     scored = saved(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .mapInArrow(_score(model, context.broadcast((find, np.log10(n + 1.0)[find.order] - every))),
-                    "doc_id long, score double, frequent double, n_tokens long, rare array<long>")
+                    "doc_id long, score double, frequent double, n_tokens long, rare array<long>, runs array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     ends = int(n[keys == END_WORD][0]) if (keys == END_WORD).any() else (
         words.where(F.col("key") == END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
@@ -277,12 +368,18 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", max_grams: int
             .join(words.where(F.col("n") < least), "key", "left")
             .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0) - every).alias("rare_score"),
                                 F.count(F.when(F.col("n").isNull(), 1)).alias("unknown")))
+    score = F.col("score")
+    if tables:
+        runs = scored.select("row", F.explode("runs").alias("run"))
+        rest = (runs.join(tables.score(saved(runs.select("run").distinct())).withColumnRenamed("score", "run_score"), "run")
+                .groupBy("row").agg(F.sum("run_score").alias("rest_score")))
+        scored, score = scored.join(rest, "row", "left"), score + F.coalesce("rest_score", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - F.lit(int(not ends))).alias("n_known"),
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
         (F.col("frequent") + F.coalesce("rare_score", F.lit(0.0)) + float(np.log10(ends + 1)) - every).alias("base_score"),
-        "score")
+        score.alias("score"))
 
 
 def is_held_out() -> Column:

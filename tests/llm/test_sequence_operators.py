@@ -91,7 +91,8 @@ def _brute_force(contexts, context, symbol):
     return probability / (256 - len(excluded))
 
 
-def test_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("max_grams", [language_model.MAX_GRAMS, 60, 0])
+def test_scores_equal_brute_force(spark, max_grams):
     rng = random.Random(3)
     rows = [(i, " ".join(sentence(rng, rng.randrange(0, 25), 30)).title(), "a") for i in range(40)] + [(40, None, "a")]
     docs = frame(spark, rows).select("doc_id", "text", (F.col("doc_id") % 4 == 0).alias("held_out"))
@@ -105,7 +106,7 @@ def test_scores_equal_brute_force(spark):
                 for k in range(6):
                     contexts[data[at - k:at]][data[at]] += 1
     total, distinct = sum(words.values()), len(words)
-    got = {r["doc_id"]: r for r in language_model.score_documents(docs, frequent_words=8).collect()}
+    got = {r["doc_id"]: r for r in language_model.score_documents(docs, max_grams=max_grams, frequent_words=8).collect()}
     for i, text, _ in rows:
         data, tokens = normal(text), [*WORD.findall(lower(text or "")), "\n"]
         score = sum(math.log10(_brute_force(contexts, data[at - 5:at], data[at])) for at in range(5, len(data)))
