@@ -119,6 +119,20 @@ def test_leaks_survive_substitutions(spark):
     assert decontamination.leaked_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_parts_and_shifted_passages_leak(spark):
+    rng = random.Random(6)
+    long, medium, short = (sentence(rng, n) for n in (60, 14, 7))
+    around = lambda before, words: " ".join([*sentence(rng, before), *words, *sentence(rng, 40)])
+    texts = [around(20, long[:30]), around(0, long[25:]), around(9, [*long[:30], "new", *long[30:]]),
+             around(5, [*medium[:7], "new", *medium[7:]]), around(8, medium[:6] + medium[7:]),
+             around(10, short), around(11, short), around(12, long[:8])]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate([long, medium, short])],
+                                      "item_id long, text string")
+    found = decontamination.leaked_passages(frame(spark, [(i, t, "a") for i, t in enumerate(texts)]), benchmark)
+    assert {(r["doc_id"], r["item_id"], r["start"], r["matched_words"]) for r in found.collect()} == {
+        (0, 0, 20, 30), (1, 0, -25, 35), (2, 0, 9, 60), (3, 1, 5, 14), (4, 1, 8, 13), (5, 2, 10, 7), (6, 2, 11, 7)}
+
+
 def test_license_notices(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(sentence(rng, 20 + i)) + f"\n{text} " + " ".join(sentence(rng, 31)), "a")
