@@ -6,6 +6,8 @@ window has eight MinHash values, each a band of its own. Templates are cut into
 every word. A short notice shares at least a third of its pairs with some window, which
 makes a common band 96 % likely; longer notices share whole windows, where it is certain.
 Around each hit, the share of the template's pairs that occur there is then counted exactly.
+Where licences share most of their notice, the words that tell them apart have to be there too.
+The opening that all BSD licences share is reported as BSD.
 
 Odd input: null and empty texts match nothing; repeated rows are reported once per doc_id and
 text; columns other than doc_id and text are not read.
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 from strata.llm.common import broadcast_if_small, let, plain_words, row_key, same_row, windows
 from strata.sources.tables import table_scan
 
+# GNU licences: name, words of the title, version, and what the notice calls the work.
+GNU = [("GPL-2.0", "General", "2", "program"), ("GPL-3.0", "General", "3", "program"),
+       ("LGPL-2.0", "Library General", "2", "library"), ("LGPL-2.1", "Lesser General", "2.1", "library"),
+       ("LGPL-3.0", "Lesser General", "3", "library"), ("AGPL-3.0", "Affero General", "3", "program")]
 # Licence names and the notices by which texts refer to them or quote them.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -26,11 +32,17 @@ TEMPLATES = [
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    *[(name, f"This work is licensed under the GNU {title} Public License, version {version}.")
+      for name, title, version, _ in GNU],
+    *[(name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+             f"Public License as published by the Free Software Foundation, either version {version} of the License")
+      for name, title, version, work in GNU],
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met"),
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the distribution. This software is "
+                     "provided by the copyright holders and contributors \"as is\""),
+    ("BSD-3-Clause", "provided with the distribution. Neither the name of nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -40,6 +52,14 @@ TEMPLATES = [
             "hereby granted"),
     ("proprietary", "All rights reserved."),
 ]
+# What the plain words near a notice have to match, by licence. A GNU title counts with the first version after it.
+TELLING = {
+    **{name: rf"\bgnu {title.lower()} public license (?:(?!version )\S+ ){{0,12}}version "
+             rf"{version.replace('.', '')}{'' if '.' in version else '0?'}\b" for name, title, version, _ in GNU},
+    "BSD-2-Clause": r"\bwith the distribution this software is provided\b",
+    "BSD-3-Clause": r"\bwith the distribution (?:\S{1,3} )?neither the names? of\b",
+    "MPL-2.0": r"\bmozilla public license (?:v|version) 20?\b",
+}
 WINDOW = 6
 MIN_CONTAINMENT = 0.9
 # One MinHash per value: the hash that is smallest after its bits are flipped by it.
@@ -60,8 +80,8 @@ def _bands() -> Column:
 
 
 def _templates(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    rows = [(i, name, text) for i, (name, text) in enumerate(templates)]
-    return (spark.createDataFrame(rows, "template int, license string, notice string")
+    rows = [(i, name, text, TELLING.get(name, "")) for i, (name, text) in enumerate(templates)]
+    return (spark.createDataFrame(rows, "template int, license string, notice string, telling string")
             .withColumn("pairs", F.array_distinct(let(plain_words(F.col("notice")), _pairs)))
             .withColumn("length", F.size(plain_words(F.col("notice")))).drop("notice"))
 
@@ -94,7 +114,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
             .select("doc_id", "_print", "template", "place", plain_words(F.col("text")).alias("tokens"))
             .join(F.broadcast(known), "template")
             .withColumn("containment", F.size(F.array_intersect("pairs", let(near, _pairs))) / F.size("pairs"))
-            .where(F.col("containment") >= min_containment)
+            .where((F.col("containment") >= min_containment)
+                   & ((F.col("telling") == "") | F.rlike(F.array_join(near, " "), F.col("telling"))))
             .groupBy("doc_id", "_print", "license")
             .agg(F.max(F.struct("containment", -F.col("place"))).alias("best"))
             .select("doc_id", "license", "best.containment", (-F.col("best.col2")).alias("near_word")))

@@ -139,3 +139,20 @@ def test_license_notices(spark):
             for i, (_, text) in enumerate(licenses.TEMPLATES)]
     found = licenses.license_notices(frame(spark, [*rows, (99, " ".join(sentence(rng, 80)), "a"), *ODD])).collect()
     assert {(r["doc_id"], r["license"]) for r in found} == {(i, n) for i, (n, _) in enumerate(licenses.TEMPLATES)}
+
+
+def test_similar_licenses_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {} Public License, version {}."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+           "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+           "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+           "other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND "
+           "CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission. ")
+    texts = {gnu.format("General", "2"): {"GPL-2.0"}, gnu.format("General", "3.0"): {"GPL-3.0"},
+             gnu.format("Lesser General", "3"): {"LGPL-3.0"}, gnu.format("Affero General", "3"): {"AGPL-3.0"},
+             bsd.format(""): {"BSD", "BSD-2-Clause"}, bsd.format(third): {"BSD", "BSD-3-Clause"}}
+    found = licenses.license_notices(frame(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(i, n) for i, names in enumerate(texts.values()) for n in names}
