@@ -1,10 +1,12 @@
 """Web archives (WARC): writing pages, and reading archives that may be damaged.
 
-The reader checks every record: the compressed member must be whole, the header readable,
-the length right, and the payload must have its stated digest. When a check fails it searches
-for the next place where a valid record begins (a gzip member or a version line), reads on
-from there, and reports the bytes in between as a gap. One damaged record thus costs only
-itself. Memory is bounded by the largest record.
+The reader checks every record: the header must be readable, the length right, and the payload
+must have its stated digest. When a check fails it searches for the next place where a valid
+record begins (a gzip member or a version line), reads on from there, and reports the bytes in
+between as a gap. One damaged record thus costs only itself. A gzip member may hold any number
+of records; they and the gaps between them have the member's place in the file. Of a damaged
+member the records before the damage are read, and the member is a gap as well. Memory is
+bounded by the largest record or unpacked member.
 
 Pages with equal payloads are stored once: the one with the largest page_id is a ``response``
 and the others are ``revisit`` records that refer to it.
@@ -23,6 +25,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs
@@ -159,12 +162,12 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _parse(raw: bytes) -> tuple[dict[str, str], bytes, int]:
-    """Headers, block and size of the record at the start of ``raw``."""
-    end = raw.find(b"\r\n\r\n")
-    if not raw.startswith(VERSION_LINE) or end < 0:
+def _parse(raw: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
+    """Headers, block and end of the record at ``at`` in ``raw``."""
+    end = raw.find(b"\r\n\r\n", at) if raw.startswith(VERSION_LINE, at) else -1
+    if end < 0:
         raise Damaged("no record header")
-    headers = _headers(raw[:end])
+    headers = _headers(raw[at:end])
     if not headers.get("content-length", "").isdigit():
         raise Damaged("no content length")
     stop = end + 4 + int(headers["content-length"])
@@ -190,30 +193,64 @@ def _checked(headers: dict[str, str], block: bytes) -> dict[str, object]:
             "payload_bytes": size, "payload": payload}
 
 
-def _member(window: _Window) -> tuple[bytes, int]:
-    """The content and size of the gzip member at the start of the window."""
+def _member(window: _Window) -> tuple[bytes, int, str | None]:
+    """The content and size of the gzip member at the start of the window, as far as it can
+    be unpacked, and what is wrong with it."""
     unpacker, parts, at = zlib.decompressobj(wbits=31), [], 0
     while not unpacker.eof:
         if at == len(window.data) and not window.more():
-            raise Damaged("cut-off member")
+            return b"".join(parts), at, "cut-off member"
         chunk = window.data[at:at + READ_BYTES]
-        at += len(chunk)
+        before = unpacker.copy()
         try:
             parts.append(unpacker.decompress(chunk))
-        except zlib.error as error:
-            raise Damaged("damaged member") from error
-        if sum(map(len, parts[:1])) >= len(VERSION_LINE) and not parts[0].startswith(VERSION_LINE):
-            raise Damaged("no record in member")
-    return b"".join(parts), at - len(unpacker.unused_data)
+        except zlib.error:
+            return b"".join([*parts, *_until_damage(before, chunk)]), at, "damaged member"
+        at += len(chunk)
+    return b"".join(parts), at - len(unpacker.unused_data), None
+
+
+def _until_damage(unpacker: object, chunk: bytes) -> Iterator[bytes]:
+    """What ``chunk`` unpacks to before the byte that cannot be unpacked."""
+    try:
+        for k in range(len(chunk)):
+            yield unpacker.decompress(chunk[k:k + 1])
+    except zlib.error:
+        return
 
 
-def _next(window: _Window) -> tuple[dict[str, object], int]:
-    """The record at the start of the window and its size in the file."""
+def _inside(raw: bytes) -> Iterator[dict[str, object]]:
+    """The valid records of an unpacked member, and a ``problem`` for each gap between them."""
+    at, problem = 0, None
+    while 0 <= at < len(raw):
+        try:
+            headers, block, end = _parse(raw, at)
+            found = _checked(headers, block)
+        except Damaged as error:
+            problem = problem or str(error)
+            at = raw.find(VERSION_LINE, at + 1)
+            continue
+        if problem:
+            yield {"problem": problem}
+            problem = None
+        yield found
+        at = end
+    if problem:
+        yield {"problem": problem}
+
+
+def _next(window: _Window) -> tuple[Iterator[dict[str, object]], int, str | None]:
+    """The records at the start of the window, their size in the file, and what is wrong with
+    the gzip member that holds them."""
     window.need(len(VERSION_LINE))
     if window.data.startswith(GZIP_MAGIC):
-        raw, size = _member(window)
-        headers, block, _ = _parse(raw)
-        return _checked(headers, block), size
+        raw, size, damage = _member(window)
+        rows, first = _inside(raw), []
+        for row in rows:
+            first.append(row)
+            if "problem" not in row:
+                return chain(first, rows), size, damage
+        raise Damaged(damage or (first[0]["problem"] if first else "no record in member"))
     if not window.data.startswith(VERSION_LINE):
         raise Damaged("no record")
     while (end := window.data.find(b"\r\n\r\n")) < 0 and len(window.data) < READ_BYTES and window.more():
@@ -222,7 +259,7 @@ def _next(window: _Window) -> tuple[dict[str, object], int]:
     if end >= 0 and length.isdigit():
         window.need(end + 8 + int(length))
     headers, block, size = _parse(window.data)
-    return _checked(headers, block), size
+    return iter([_checked(headers, block)]), size, None
 
 
 def _seek(window: _Window) -> None:
@@ -245,7 +282,7 @@ def read_records(source: object) -> Iterator[dict[str, object]]:
         if not window.data:
             break
         try:
-            found, size = _next(window)
+            found, size, damage = _next(window)
         except Damaged as error:
             if gap is None:
                 gap, problem = window.start, str(error)
@@ -254,8 +291,14 @@ def read_records(source: object) -> Iterator[dict[str, object]]:
         if gap is not None:
             yield {"offset": gap, "length": window.start - gap, "problem": problem}
             gap = None
-        yield {"offset": window.start, "length": size, **found}
-        window.skip(size)
+        for row in found:
+            if not (damage and "problem" in row):  # the whole member becomes a gap
+                yield {"offset": window.start, "length": size, **row}
+        if damage:
+            gap, problem = window.start, damage
+            _seek(window)
+        else:
+            window.skip(size)
     if gap is not None:
         yield {"offset": gap, "length": window.start - gap, "problem": problem}
 

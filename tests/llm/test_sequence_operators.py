@@ -129,6 +129,19 @@ def test_damaged_archives_lose_only_the_damaged_record(pack):
         (len(records[0]), len(records[1])), (sum(map(len, records[:5])), len(records[5]) - 20)]
 
 
+def test_members_of_several_records():
+    # Made-up records, one of them with a damaged header, and then a member damaged near its end.
+    records = [web_archive.record(i, "http://a", random.Random(i).randbytes(3000)) for i in range(6)]
+    whole = gzip.compress(b"".join(records))
+    spoilt = gzip.compress(b"XXXX" + records[0][4:] + b"".join(records[1:]))
+    cut = whole[:-3500]
+    found = list(web_archive.read_records(io.BytesIO(whole + spoilt + cut + whole)))
+    assert [r.get("page_id", "gap") for r in found] == [*range(6), "gap", *range(1, 6), *range(4), "gap", *range(6)]
+    starts = [0, len(whole), len(whole + spoilt), len(whole + spoilt + cut)]
+    assert [r["offset"] for r in found] == [starts[0]] * 6 + [starts[1]] * 6 + [starts[2]] * 5 + [starts[3]] * 6
+    assert found[16]["length"] == len(cut)
+
+
 def test_archived_pages_are_stored_once(spark):
     rows = [(1, "u", "same"), (5, "u", "same"), (3, None, "same"), (-7, "u", "other"), (8, "u", None), (9, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
