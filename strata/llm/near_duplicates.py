@@ -34,15 +34,13 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import broadcast_if_small, saved
 from strata.llm.components import connected_components
-from strata.llm.shingles import mix, shingle_sets
+from strata.llm.shingles import fingerprint, mix, shingle_sets
+from strata.llm.verification import SIMILARITY_PERCENT, confirmed, similar_sizes
 from strata.sources.tables import table_scan
 
-SIMILARITY_PERCENT = 80
 COUNTERS = 1 << 21
 COUNTER_BLOCKS = 64
 LEAST_MAP_BITS = 256
-# So many members are compared with one copy of their centre by a task.
-MEMBERS_PER_PART = 1000
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +98,7 @@ def _signatures(frequent: bytes):
             for found in shingle_sets(batch.column(1)):
                 n = len(found)
                 sizes.append(n)
-                prints.append(mix(found).sum().tobytes() + np.bitwise_xor.reduce(
-                    mix(found + np.uint64(77))).tobytes() if n else b"")
+                prints.append(fingerprint(found))
                 maps.append(_parity_map(found))
                 length = n - -(-SIMILARITY_PERCENT * n // 100) + 1 if n else 0
                 is_late = late[(found % np.uint64(COUNTERS)).astype(np.int64)]
@@ -134,35 +131,6 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column("text"))]
-        yield pa.record_batch([*batch.select(["a", "part", "b"]).columns, pa.array(sets, pa.binary())],
-                              names=["a", "part", "b", "shingles"])
-
-
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members similar enough to their centre, whose own set comes before theirs."""
-    place, centres = None, []
-    for batch in batches:
-        found = []
-        for a, part, b, shingles in zip(*[batch.column(c).to_pylist() for c in ("a", "part", "b")],
-                                        batch.column("shingles")):
-            if place != (a, part):
-                place, centres = (a, part), []
-            one = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
-            if b is None:
-                centres.append(one.copy())
-                continue
-            for two in centres:
-                both = np.sort(np.concatenate((one, two)))
-                common = int((both[1:] == both[:-1]).sum())
-                if 100 * common >= SIMILARITY_PERCENT * (len(both) - common):
-                    found.append((a, b))
-                    break
-        yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
-
-
 def _is_early(at: str, n: str) -> Column:
     """Whether a place in a prefix is among the first ninth of its set. Of two linked sets the
     smaller one has a shared shingle there."""
@@ -170,28 +138,14 @@ def _is_early(at: str, n: str) -> Column:
     return F.col(at) < F.col(n) - F.ceil(most * F.col(n) / (100 + SIMILARITY_PERCENT)) + 1
 
 
-def _similar_sizes(one: str, two: str) -> Column:
-    return ((100 * F.col(one) >= SIMILARITY_PERCENT * F.col(two))
-            & (100 * F.col(two) >= SIMILARITY_PERCENT * F.col(one)))
-
-
 def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of members that are linked."""
     maps = members.select("node", "n", "bits")
     possible = (pairs.join(maps.toDF("a", "na", "bits_a"), "a").join(maps.toDF("b", "nb", "bits_b"), "b")
-                .where(_similar_sizes("na", "nb")))
+                .where(similar_sizes("na", "nb")))
     possible = saved(possible.select("a", "b", "na", "nb", "bits_a", "bits_b")
                      .mapInArrow(_possible, "a long, b long"))
-    # Every centre meets its members in parts of bounded size, each with the centre's own set.
-    parts = possible.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_PART).alias("parts"))
-    placed = possible.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
-    wanted = placed.withColumn("node", F.col("b")).unionByName(
-        placed.select("a", "part").distinct().withColumns({"b": F.lit(None).cast("long"), "node": F.col("a")}))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(wanted), "node")
-    return saved(texts.select("a", "part", "b", "text")
-                 .mapInArrow(_whole_sets, "a long, part long, b long, shingles binary")
-                 .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-                 .mapInArrow(_linked, "a long, b long").distinct())
+    return confirmed(possible, docs)
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -244,7 +198,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             .join(others, "shingle")
             .where((F.col("component") != F.col("other")) & (F.col("in_main") | (F.col("a") < F.col("b")))
                    & F.when(F.col("na") <= F.col("nb"), F.col("early")).otherwise(F.col("early_b"))
-                   & _similar_sizes("na", "nb"))
+                   & similar_sizes("na", "nb"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.unionByName(_verified(rest, members, docs))
 

@@ -64,17 +64,17 @@ def _word_hashes(data: np.ndarray, begins: np.ndarray, powers: _Powers) -> tuple
     return mix(value + (last - first).astype(np.uint64) * _LENGTH), first, last
 
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
+def _shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     """The shingle starting at each word that has enough words after it."""
-    n = len(hashes) - SHINGLE_WORDS + 1
+    n = len(hashes) - width + 1
     total = hashes[:n] * _ODD[0]
-    for k in range(1, SHINGLE_WORDS):
+    for k in range(1, width):
         total += hashes[k:n + k] * _ODD[k]
     return mix(total) >> np.uint64(1)
 
 
-def _set_of(hashes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    if len(hashes) >= SHINGLE_WORDS:
+def _set_of(hashes: np.ndarray, shingles: np.ndarray, width: int) -> np.ndarray:
+    if len(hashes) >= width:
         ordered = np.sort(shingles)
         return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
     if not len(hashes):
@@ -123,8 +123,9 @@ def word_blocks(texts: pa.Array) -> Iterator[tuple]:
         i = j
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct hashes (below 2**63) of its shingles.
+def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes (below 2**63) of its shingles of ``width``
+    words (at most SHINGLE_WORDS).
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased. A
     text of fewer words than a shingle is one shingle; one without words, or null, has none.
@@ -136,6 +137,13 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             if more:
                 continue
             hashes, spans, begun = np.concatenate(begun), [0, sum(map(len, begun))], []
-        shingles = _shingles(hashes) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
+        shingles = _shingles(hashes, width) if len(hashes) >= width else hashes[:0]
         for a, b in zip(spans[:-1], spans[1:]):
-            yield _set_of(hashes[a:b], shingles[a:max(a, b - SHINGLE_WORDS + 1)])
+            yield _set_of(hashes[a:b], shingles[a:max(a, b - width + 1)], width)
+
+
+def fingerprint(found: np.ndarray) -> bytes:
+    """128 bits that stand for a set of shingles; none for the empty set."""
+    if not len(found):
+        return b""
+    return mix(found).sum().tobytes() + np.bitwise_xor.reduce(mix(found + np.uint64(77))).tobytes()
