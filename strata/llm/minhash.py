@@ -15,8 +15,10 @@ at least 0.8; each group of linked documents keeps the one with the smallest id.
    standard deviations under 0.8) go no further.
 4. The others are confirmed on their whole shingle sets, so no pair is linked by mistake.
 
-Documents of a band first meet only its smallest member. Those that this leaves in different
-groups are then compared with each other, so a family of copies costs no square of pairs.
+A family of thousands of copies would give millions of pairs. Documents of a band first meet
+only its best-connected member, the one most like the original of a family. Those that this
+leaves in different groups are compared in blocks of bounded size, each within one task: a bit
+map of each set gives an upper bound of the overlap, and only pairs that pass become rows.
 
 Odd input: a null or empty text has no shingles and is linked with nothing; a null doc_id is
 not linked, gets a null component and is kept; rows that repeat a doc_id stand for one
@@ -35,8 +37,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import broadcast_if_small, saved
 from strata.llm.components import connected_components
-from strata.llm.shingles import fingerprint, mix, shingle_sets
-from strata.llm.verification import confirmed, similar_sizes
+from strata.llm.shingles import fingerprint, mix, parity_map, shingle_sets
+from strata.llm.verification import SIMILARITY_PERCENT, confirmed, similar_sizes
 from strata.sources.tables import table_scan
 
 SHINGLE_WORDS = 2
@@ -47,9 +49,13 @@ MANTISSA_BITS = 10
 # A set has at least so many shingles per bucket, unless it has fewer than that.
 LEAST_LOAD = 4
 LEAST_ESTIMATE = 0.55
+# Rows that are compared with each other in one task: askers, and those they ask.
+BLOCK_ASKERS = 500
+BLOCK_MEMBERS = 4000
 EMPTY = np.uint16(0xFFFF)
 
-SKETCH_COLUMNS = "doc_id long, n long, print binary, first boolean, level int, registers binary, bands array<long>"
+SKETCH_COLUMNS = ("doc_id long, n long, print binary, bits binary, first boolean, level int, "
+                  "registers binary, bands array<long>")
 
 
 def _levels(n: int) -> list[int]:
@@ -107,6 +113,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": part.column(0).take(pa.array(rows, pa.int64())),
                 "n": pa.array([len(sets[i]) for i in rows], pa.int64()),
                 "print": pa.array([fingerprint(sets[i]) for i in rows], pa.binary()),
+                "bits": pa.array([parity_map(sets[i]) for i in rows], pa.binary()),
                 "first": pa.array([not kinds[i] or kinds[i][0] == level
                                    for i, level in zip(rows, levels + blank)], pa.bool_()),
                 "level": pa.array(levels + blank, pa.int32()),
@@ -144,6 +151,52 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near >= LEAST_ESTIMATE))
 
 
+def _blocks(apart: DataFrame) -> DataFrame:
+    """The documents of each band dealt into blocks, so that every one outside of the band's
+    largest group (``asks``) meets all others of the band in some block."""
+    sizes = apart.groupBy("band").agg(F.ceil(F.count_if("asks") / BLOCK_ASKERS).alias("blocks"),
+                                      F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("parts"))
+    dealt = apart.join(broadcast_if_small(sizes), "band")
+    block, part = (F.pmod(F.xxhash64("node"), n) for n in ("blocks", "parts"))
+    every_block, every_part = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("blocks", "parts"))
+    columns = ["band", "level", "node", "component", "n", "bits", "bands"]
+    return (dealt.where("asks").select(*columns, "asks", block.alias("block"), every_part.alias("part"))
+            .unionByName(dealt.select(*columns, F.lit(False).alias("asks"), every_block.alias("block"), part.alias("part"))))
+
+
+def _block_pairs(block: pa.Table) -> pa.Table:
+    """The pairs of different groups in a block whose bit maps allow a link. A pair that shares
+    several bands is given by the first of them."""
+    asks = block["asks"].to_numpy()
+    node, component, n = (block[c].to_numpy() for c in ("node", "component", "n"))
+    bits, band = block["bits"].to_pylist(), block["band"][0].as_py()
+    bands = block["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+    lengths = np.array([len(b) for b in bits])
+    pairs = []
+    for own in np.unique(lengths[asks]).tolist():
+        one = np.flatnonzero(asks & (lengths == own))
+        mine = np.frombuffer(b"".join([bits[i] for i in one]), dtype=np.uint64).reshape(len(one), -1)
+        for other in np.unique(lengths[~asks]).tolist():
+            if max(own, other) > 2 * min(own, other):  # maps of similar sets are one step apart at most
+                continue
+            two = np.flatnonzero(~asks & (lengths == other))
+            theirs = np.frombuffer(b"".join([bits[i] for i in two]), dtype=np.uint64).reshape(len(two), -1)
+            words = min(mine.shape[1], theirs.shape[1])
+            a, b = (np.bitwise_xor.reduce(x.reshape(len(x), -1, words), axis=1) for x in (mine, theirs))
+            apart = np.zeros((len(one), len(two)), dtype=np.int64)
+            for word in range(words):
+                apart += np.bitwise_count(a[:, word, None] ^ b[None, :, word])
+            total = n[one][:, None] + n[two][None, :]
+            most = (total - apart) // 2
+            able = (100 * most >= SIMILARITY_PERCENT * (total - most)) & (component[one][:, None] != component[two][None, :])
+            i, k = (rows[found] for rows, found in zip((one, two), np.nonzero(able)))
+            first = bands[i, (bands[i] == bands[k]).argmax(axis=1)] == band
+            pairs.append((node[i[first]], node[k[first]]))
+    a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*pairs) if pairs else ((), ())))
+    level = block["level"].to_numpy()[:1].repeat(len(a))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "level": level})
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b, level) of documents that are similar enough."""
     side = sketches.select("node", "level", "n", "registers")
@@ -170,29 +223,30 @@ def minhash_components(docs: DataFrame) -> DataFrame:
     sketches = (sketched.where("n > 0 and doc_id is not null")
                 .join(copies, ["doc_id", "print"], "left_anti").withColumnRenamed("doc_id", "node"))
 
-    # Bands that several nodes share, and the links of their members to the smallest one.
+    # Each node is compared with the best-connected node of the bands it shares.
     entries = sketches.select("node", "level", F.explode("bands").alias("band"))
-    centres = (entries.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-               .where("centre < last").drop("last"))
-    shared = saved(entries.join(broadcast_if_small(centres), "band"))
-    nearest = (shared.where("centre != node").groupBy("node", "centre", "level").agg(F.count(F.lit(1)).alias("bands"))
-               .groupBy("node").agg(F.max_by(F.struct("centre", "level"), F.struct("bands", -F.col("centre"))).alias("to")))
+    sizes = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = saved(entries.join(broadcast_if_small(sizes), "band"))
+    known_by = shared.groupBy("node").agg(F.sum("size").alias("known_by"))
+    centres = (shared.join(known_by, "node").groupBy("band")
+               .agg(F.max_by("node", F.struct("known_by", -F.col("node"))).alias("centre")))
+    nearest = (shared.join(broadcast_if_small(centres), "band").where("centre != node")
+               .groupBy("node", "centre", "level").agg(F.count(F.lit(1)).alias("bands")).groupBy("node")
+               .agg(F.max_by(F.struct("centre", "level"), F.struct("bands", -F.col("centre"))).alias("to")))
     links = _links(nearest.select(F.col("to.centre").alias("a"), F.col("node").alias("b"), "to.level"), sketches, docs)
 
-    # All pairs that share a band and are still apart: every group of a band with its largest.
-    placed = shared.drop("centre").join(connected_components(links), "node", "left").withColumn(
+    # Nodes that share a band and are still apart: all others of a band with its largest group.
+    placed = shared.drop("size").join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     largest = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
                .groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                     F.count(F.lit(1)).alias("groups"))
                .where("groups > 1").drop("groups"))
-    apart = saved(placed.join(largest, "band"))
-    others = apart.select("band", F.col("node").alias("b"), F.col("component").alias("other"),
-                          (F.col("component") == F.col("main")).alias("in_main"))
-    rest = (apart.where("component != main").select("band", "level", F.col("node").alias("a"), "component")
-            .join(others, "band")
-            .where((F.col("component") != F.col("other")) & (F.col("in_main") | (F.col("a") < F.col("b"))))
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("level").alias("level")))
+    apart = saved(placed.join(broadcast_if_small(largest), "band")
+                  .withColumn("asks", F.col("component") != F.col("main")).drop("main")
+                  .join(sketches.select("node", "level", "n", "bits", "bands"), ["node", "level"]))
+    rest = (_blocks(apart).groupBy("band", "block", "part").applyInArrow(_block_pairs, "a long, b long, level int")
+            .groupBy("a", "b").agg(F.min("level").alias("level")))
     links = links.unionByName(_links(rest, sketches, docs))
 
     named = (names.join(connected_components(links), "node", "left")

@@ -34,13 +34,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import broadcast_if_small, saved
 from strata.llm.components import connected_components
-from strata.llm.shingles import fingerprint, mix, shingle_sets
+from strata.llm.shingles import fingerprint, parity_map, shingle_sets
 from strata.llm.verification import SIMILARITY_PERCENT, confirmed, similar_sizes
 from strata.sources.tables import table_scan
 
 COUNTERS = 1 << 21
 COUNTER_BLOCKS = 64
-LEAST_MAP_BITS = 256
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,15 +79,6 @@ def frequent_counters(docs: DataFrame) -> bytes:
     return np.packbits(counts.ravel() > mean + 8 * np.sqrt(mean) + 20).tobytes()
 
 
-def _parity_map(found: np.ndarray) -> bytes:
-    """A bit per bucket of shingles, set if an odd number of them fall into it. Two maps
-    differ in no more bits than the sets differ in shingles. There are about as many
-    buckets as shingles, a power of two of them."""
-    bits = max(LEAST_MAP_BITS, 1 << len(found).bit_length())
-    buckets = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
-    return np.packbits(np.bincount(buckets, minlength=bits) & 1).tobytes()
-
-
 def _signatures(frequent: bytes):
     """For each document: set size, fingerprint of the set, bit map and prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +89,7 @@ def _signatures(frequent: bytes):
                 n = len(found)
                 sizes.append(n)
                 prints.append(fingerprint(found))
-                maps.append(_parity_map(found))
+                maps.append(parity_map(found))
                 length = n - -(-SIMILARITY_PERCENT * n // 100) + 1 if n else 0
                 is_late = late[(found % np.uint64(COUNTERS)).astype(np.int64)]
                 first = found[~is_late][:length]

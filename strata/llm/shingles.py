@@ -10,6 +10,8 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 # Texts are hashed in blocks of about this many bytes, which bounds the scratch arrays.
 BLOCK_BYTES = 1 << 18
+# Bit maps of sets are at least so long.
+LEAST_MAP_BITS = 256
 
 _random = np.random.default_rng(20240501)
 _ODD = _random.integers(1, 1 << 63, SHINGLE_WORDS + 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,3 +149,12 @@ def fingerprint(found: np.ndarray) -> bytes:
     if not len(found):
         return b""
     return mix(found).sum().tobytes() + np.bitwise_xor.reduce(mix(found + np.uint64(77))).tobytes()
+
+
+def parity_map(found: np.ndarray) -> bytes:
+    """A bit per bucket of shingles, set if an odd number of them fall into it. Two maps
+    differ in no more bits than the sets differ in shingles. There are about as many
+    buckets as shingles, a power of two of them."""
+    bits = max(LEAST_MAP_BITS, 1 << len(found).bit_length())
+    buckets = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=bits) & 1).tobytes()
