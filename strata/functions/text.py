@@ -7,6 +7,7 @@ is decoding HTML character references, which Spark has no built-in for.
 from __future__ import annotations
 
 import html
+import re
 from collections.abc import Callable
 
 import pandas as pd
@@ -115,3 +116,39 @@ def html_tag_text(col: Column | str) -> Column:
     """Decoded HTML with every tag turned into a space and references decoded;
     script bodies and inner whitespace are kept, only the ends are stripped."""
     return strip_unicode(html_unescape(tags_to_space(col)))
+
+
+# What matters for strings in a PDF: an escaped byte, '(' and ')' with the operator that shows the
+# string. White space and the characters that end an operator are those of the PDF format.
+PDF_TOKEN = re.compile(rb"\\.|\(|\)([\0\t\n\f\r ]*Tj(?![^\0\t\n\f\r ()<>\[\]{}/%]))?", re.DOTALL)
+PDF_ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
+# Escaped letters of control characters; an escaped end of line continues the string.
+PDF_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f",
+               b"\r\n": b"", b"\r": b"", b"\n": b""}
+
+
+def _unescaped(found: re.Match) -> bytes:
+    code = found[1]
+    return bytes([int(code, 8) & 255]) if code.isdigit() and code < b"8" else PDF_ESCAPED.get(code, code)
+
+
+def shown_strings(data: bytes) -> list[bytes]:
+    """The strings that a PDF's ``Tj`` operators show, in file order, with escapes resolved.
+
+    One pass over the bytes keeps the open parentheses, so a string ends at the parenthesis
+    that balances its first one, and stray parentheses in binary data cost no second look."""
+    opened, shown = [], []
+    for token in PDF_TOKEN.finditer(data):
+        if token[0] == b"(":
+            opened.append(token.end())
+        elif token[0].startswith(b")") and opened:
+            start = opened.pop()
+            if token[1] is not None:
+                shown.append(PDF_ESCAPE.sub(_unescaped, data[start:token.start()]))
+    return shown
+
+
+@F.pandas_udf(T.BinaryType())
+def pdf_shown_text(content: pd.Series) -> pd.Series:
+    """The bytes of all shown strings of a PDF, joined by line feeds; null if there is none."""
+    return content.map(lambda data: b"\n".join(found) if data and (found := shown_strings(data)) else None)

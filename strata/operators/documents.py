@@ -17,7 +17,7 @@ from strata.functions.ids import stable_id
 from strata.functions.partitions import spread_for_text_work
 from strata.functions.text import (
     CHROME_ELEMENTS, collapse_unicode_space, decode_utf8, html_tag_text,
-    html_unescape_all, html_visible_text, strip_unicode, tags_to_space, without_elements,
+    html_unescape_all, html_visible_text, pdf_shown_text, strip_unicode, tags_to_space, without_elements,
 )
 
 DOCUMENT_COLUMNS = [
@@ -129,6 +129,22 @@ def document_table(sources: DataFrame, files: DataFrame, run_ts: datetime) -> Da
         F.lit(iso_utc(run_ts)).alias("ingested_at_utc"))
 
 
+def pdf_text(sources: DataFrame, files: DataFrame) -> DataFrame:
+    """Readable text of every landed PDF source: the strings its operators show, line by line.
+
+    ``undecoded`` marks files without any (empty ones, web pages named .pdf, text in compressed
+    streams only); their text is the decoded file, as in the documents table, and no fit source
+    for quotes."""
+    pdfs = sources.where(is_pdf_path("filename")).withColumn("path", F.concat(F.lit("file:"), "local_path"))
+    joined = pdfs.join(spread_for_text_work(files.select("path", "content")), "path", "inner").select(
+        stable_id("url", "filename").alias("doc_id"), "filename", F.col("url").alias("source_url"), "content",
+        pdf_shown_text("content").alias("shown"))
+    return joined.select(
+        "doc_id", "filename", "source_url",
+        strip_unicode(decode_utf8(F.coalesce("shown", "content"), normalize_newlines=False)).alias("text"),
+        F.col("shown").isNull().alias("undecoded"))
+
+
 def page_lines(files: DataFrame) -> DataFrame:
     """Cleaned non-chrome lines of every HTML file: ``path`` and ``lines`` in order.
 

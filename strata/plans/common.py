@@ -28,7 +28,7 @@ from strata.operators.quality import (
 from strata.session import shared_dir
 from strata.sources.csv import csv_scan, csv_sink
 from strata.sources.survey import payload_rows
-from strata.sources.tables import Lakehouse, table_scan
+from strata.sources.tables import Lakehouse, files_fingerprint, table_scan
 
 # Run time used when a job is not given one, so that reruns are repeatable.
 DEFAULT_RUN_TS = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -160,6 +160,21 @@ def structured_inputs(spark: SparkSession, base_dir: str,
     return StructuredInputs(table_scan(spark, base_dir, "outcome_records"), indicators, run_ts, strict_keys)
 
 
+# The Gold fact, stored in versions that are partitioned by measure.
+GOLD_TABLE = "gold_health_equity"
+GOLD_INPUTS = ("outcome_records", "acs_responses")
+
+
+def write_gold(spark: SparkSession, base_dir: str, gold: DataFrame) -> DataFrame:
+    """Store ``gold`` as the current Gold table."""
+    return lakehouse(spark, base_dir).write_version(
+        gold, GOLD_TABLE, files_fingerprint(spark, base_dir, *GOLD_INPUTS), ["measure_id"])
+
+
 def gold_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The Gold fact for ``base_dir``, computed from its landed tables."""
-    return structured_inputs(spark, base_dir).gold
+    """The stored Gold table; it is built first only if there is none or its landed tables have
+    changed since. The DataFrame stays on its version, whatever is stored later, and a filter
+    on the measure reads the folders of that measure only."""
+    return lakehouse(spark, base_dir).up_to_date(
+        GOLD_TABLE, files_fingerprint(spark, base_dir, *GOLD_INPUTS),
+        lambda: structured_inputs(spark, base_dir).gold, ["measure_id"])

@@ -114,3 +114,15 @@ SELECT measure_id, state_abbr, {_INCOME_BAND} AS community_income_proxy,
        avg(data_value) AS avg_outcome_value, avg(poverty_pct) AS avg_poverty_pct,
        CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT county_fips) AS BIGINT) AS counties
 FROM gold WHERE measure_id IN ('DIABETES', 'OBESITY', 'BPHIGH') GROUP BY 1, 2, 3"""
+
+# Rows of each dashboard dataset for each measure.
+DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, measure_id, count(*) AS row_count FROM ({sql}) GROUP BY measure_id"
+    for name, sql in {
+        "kpi_by_measure": KPI_BY_MEASURE_SQL,
+        "kpi_high_burden": KPI_HIGH_BURDEN_SQL,
+        "top_n_by_measure": TOP_N_BY_MEASURE_SQL,
+        "association_points": ASSOCIATION_POINTS_SQL,
+        "band_matrix_by_measure": BAND_MATRIX_BY_MEASURE_SQL,
+        "income_outcomes_by_measure": INCOME_OUTCOMES_BY_MEASURE_SQL,
+    }.items())

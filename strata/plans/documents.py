@@ -13,8 +13,9 @@ from strata.operators.quality import GateFailure, enforce
 from strata.plans.common import DEFAULT_RUN_TS, lakehouse
 from strata.session import use_shared_checkpoints
 from strata.sources.csv import csv_sink
-from strata.sources.tables import table_scan
+from strata.sources.tables import files_fingerprint, table_scan
 
+DOCUMENT_INPUTS = ("landed_files", "file_manifest")
 
 def landed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed files, in the schema of Spark's ``binaryFile`` source."""
@@ -39,6 +40,20 @@ def chunks_of(spark: SparkSession, base_dir: str,
     return chunking.chunk_table(documents_of(spark, base_dir, run_ts), run_ts)
 
 
+def stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents table, kept between jobs and parsed anew only if landed files changed."""
+    return lakehouse(spark, base_dir).up_to_date(
+        "parsed_documents", files_fingerprint(spark, base_dir, *DOCUMENT_INPUTS),
+        lambda: documents_of(spark, base_dir))
+
+
+def stored_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chunks table, kept between jobs as ``stored_documents`` is."""
+    return lakehouse(spark, base_dir).up_to_date(
+        "document_chunks", files_fingerprint(spark, base_dir, *DOCUMENT_INPUTS),
+        lambda: chunking.chunk_table(stored_documents(spark, base_dir), DEFAULT_RUN_TS))
+
+
 def manifest_gate(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Manifest counts and failed files, written as a report.
 
@@ -81,6 +96,17 @@ def raw_docs_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents_of(spark, base_dir)
 
 
+def pdf_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable text of landed PDFs; those without any are also written as a report, so that
+    nobody cites their bytes."""
+    files = landed(spark, base_dir)
+    sources, _ = documents.successful_sources(manifest(spark, base_dir), files)
+    lake = lakehouse(spark, base_dir)
+    texts = lake.write_version(documents.pdf_text(sources, files), "pdf_texts")
+    lake.overwrite(texts.where("undecoded").select("doc_id", "filename", "source_url"), "undecoded_pdfs")
+    return texts
+
+
 def html_text_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.html_text_clean(landed(spark, base_dir))
 

@@ -10,15 +10,14 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.operators import audit, dimensions, gold as gold_ops, quality
 from strata.operators.conform import SILVER_OUTCOME_COLUMNS
 from strata.operators.quality import enforce
 from strata.plans.common import (
-    DEFAULT_RUN_TS, OUTCOME_SOURCE_SYSTEM, StructuredInputs,
+    DEFAULT_RUN_TS, GOLD_TABLE, OUTCOME_SOURCE_SYSTEM, StructuredInputs, gold_of,
     land_indicator_snapshot, lakehouse, load_indicator_bronze, stamp_lineage,
-    structured_inputs,
+    structured_inputs, write_gold,
 )
 from strata.session import use_shared_checkpoints
 from strata.sources.csv import csv_scan
@@ -39,9 +38,6 @@ REQUIRED_OUTCOME_TYPES = [
     ("Data_Value", "double"),
 ]
 
-# The Gold fact, stored partitioned by measure.
-GOLD_TABLE = "gold_health_equity"
-
 FRESHNESS_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FRESHNESS_MAX_AGE = timedelta(days=30)
 
@@ -206,22 +202,16 @@ def type_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and overwrite the Gold fact; its profile is written beside it."""
-    inputs = structured_inputs(spark, base_dir)
-    lake = lakehouse(spark, base_dir)
-    gold = lake.overwrite(inputs.gold, GOLD_TABLE, partition_by=["measure_id"])
-    lake.overwrite(gold_ops.gold_profile(gold), "gold_profile")
+    """Build the Gold fact and store it as the current one; its profile is written beside it."""
+    gold = write_gold(spark, base_dir, structured_inputs(spark, base_dir).gold)
+    lakehouse(spark, base_dir).overwrite(gold_ops.gold_profile(gold), "gold_profile")
     return gold
 
 
 def stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The Gold table last written by ``gold_refresh`` or ``structured_refresh``; the
-    dashboard operators run on it directly, and a measure filter reads one folder."""
-    lake = lakehouse(spark, base_dir)
-    # The folder names of measures are text, even where all of them look like numbers.
-    schema = StructType([StructField(f.name, StringType()) if f.name == "measure_id" else f
-                         for f in lake.read(GOLD_TABLE).schema])
-    return spark.read.schema(schema).parquet(lake.path(GOLD_TABLE)).select(*gold_ops.GOLD_COLUMNS)
+    """The Gold table last written by ``gold_refresh`` or ``structured_refresh``, whether or not
+    the landed tables have changed since; None before the first refresh."""
+    return lakehouse(spark, base_dir).read_current(GOLD_TABLE)
 
 
 def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
@@ -232,7 +222,7 @@ def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = Fa
     """
     inputs = structured_inputs(spark, base_dir)
     lake = lakehouse(spark, base_dir)
-    row = gold_ops.gold_validation(inputs.gold, inputs.silver_outcomes, inputs.run_ts)
+    row = gold_ops.gold_validation(gold_of(spark, base_dir), inputs.silver_outcomes, inputs.run_ts)
     row = lake.overwrite(row, "gold_audit_latest_run")
     lake.append(row, "dq_gold_runs")
     if fail_on_error:
@@ -241,13 +231,12 @@ def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = Fa
 
 
 def reconcile_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = structured_inputs(spark, base_dir)
-    return gold_ops.reconcile_average(inputs.gold, inputs.silver_outcomes)
+    return gold_ops.reconcile_average(gold_of(spark, base_dir), structured_inputs(spark, base_dir).silver_outcomes)
 
 
 def post_run_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     i = structured_inputs(spark, base_dir)
-    return gold_ops.post_run_checks(i.silver_outcomes, i.silver_indicators, i.gold,
+    return gold_ops.post_run_checks(i.silver_outcomes, i.silver_indicators, gold_of(spark, base_dir),
                                     i.outcome_quarantine, i.indicator_quarantine)
 
 
@@ -273,9 +262,7 @@ def structured_refresh(spark: SparkSession, base_dir: str,
     silver = _write_silver(lake, inputs)
     lake.append(silver_metrics(inputs), "dq_silver_runs")
 
-    gold = lake.overwrite(
-        gold_ops.gold_fact(silver["silver_outcomes"], silver["silver_indicators"]),
-        GOLD_TABLE, partition_by=["measure_id"])
+    gold = write_gold(spark, base_dir, gold_ops.gold_fact(silver["silver_outcomes"], silver["silver_indicators"]))
     lake.overwrite(gold_ops.gold_profile(gold), "gold_profile")
     audit_row = lake.overwrite(
         gold_ops.gold_validation(gold, silver["silver_outcomes"], run_ts),
@@ -314,7 +301,7 @@ def indicator_latest_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_join_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     i = structured_inputs(spark, base_dir)
-    return dimensions.gold_join_loss(i.silver_outcomes, i.silver_indicators, i.gold)
+    return dimensions.gold_join_loss(i.silver_outcomes, i.silver_indicators, gold_of(spark, base_dir))
 
 
 def freshness(spark: SparkSession, base_dir: str) -> DataFrame:

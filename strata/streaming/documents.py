@@ -2,8 +2,8 @@
 
 The stream carries file rows in the schema of Spark's ``binaryFile`` source; the
 download manifest is a static table joined to each micro-batch. Every file arrives in
-exactly one batch and ids are content-derived, so the union of all batches equals the
-batch-built chunks table.
+exactly one batch and ids are content-derived, so the union of all batches, with one path for
+each source, equals the batch-built chunks table.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import chunking, documents
 from strata.plans.common import DEFAULT_RUN_TS, lakehouse
 from strata.sources.tables import table_scan
-from strata.streaming.sinks import read_output, write_batch
+from strata.streaming.sinks import read_output, table_stream, write_batch
 
 CHUNK_SCHEMA = ("chunk_id string, doc_id string, chunk_index int, chunk_text string, "
                 "chunk_char_count int, source_url string, source_path string, "
@@ -42,22 +43,24 @@ def start_document_stream(files: DataFrame, manifest: DataFrame, docs_path: str,
     return writer.start()
 
 
-def landed_file_stream(spark: SparkSession, folder: str, pattern: str,
-                       files_per_batch: int = 1) -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def one_path_per_document(rows: DataFrame) -> DataFrame:
+    """``rows`` of documents or chunks without those of superseded files.
+
+    A source can land under several paths, in several batches. As in the batch job, it is one
+    document, with the text of its least path; the few others are left out here, so that no
+    batch has to change what an earlier one wrote."""
+    several = (rows.groupBy("doc_id").agg(F.min("source_path").alias("_least"), F.max("source_path").alias("_last"))
+               .where("_least < _last").drop("_last"))
+    return rows.join(several, "doc_id", "left").where("_least is null or source_path = _least").select(*rows.columns)
 
 
 def documents_stream_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``landed_files`` through the document lane; return all chunk rows."""
     lake = lakehouse(spark, base_dir)
     query = start_document_stream(
-        landed_file_stream(spark, base_dir, "landed_files.parquet"),
+        table_stream(spark, f"{base_dir.rstrip('/')}/landed_files.parquet"),
         table_scan(spark, base_dir, "file_manifest"),
         lake.path("stream/raw_docs"), lake.path("stream/chunked_docs"),
         lake.path("stream/_checkpoints/documents"))
     query.awaitTermination()
-    return read_output(spark, lake.path("stream/chunked_docs"), CHUNK_SCHEMA)
+    return one_path_per_document(read_output(spark, lake.path("stream/chunked_docs"), CHUNK_SCHEMA))

@@ -17,7 +17,7 @@ from strata.operators.conform import SILVER_OUTCOME_COLUMNS, conform_outcomes
 from strata.operators.quality import clean_rows, flag_rows, outcome_rules, quarantine_rows
 from strata.plans.common import lakehouse
 from strata.sources.tables import table_scan
-from strata.streaming.sinks import read_output, write_batch
+from strata.streaming.sinks import read_output, table_stream, write_batch
 
 
 def start_outcome_silver_stream(rows: DataFrame, clean_path: str, quarantine_path: str,
@@ -39,21 +39,12 @@ def start_outcome_silver_stream(rows: DataFrame, clean_path: str, quarantine_pat
     return writer.start()
 
 
-def outcome_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """Outcome rows of the Parquet files in ``folder`` matching ``pattern``, as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
-
-
 def outcomes_stream_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the stream over ``outcome_records`` until it has read everything; return the
     clean output. A rerun resumes from the checkpoint and adds nothing."""
     lake = lakehouse(spark, base_dir)
     query = start_outcome_silver_stream(
-        outcome_stream(spark, base_dir, "outcome_records.parquet"),
+        table_stream(spark, f"{base_dir.rstrip('/')}/outcome_records.parquet"),
         lake.path("stream/silver_outcomes"), lake.path("stream/outcome_quarantine"),
         lake.path("stream/_checkpoints/outcomes_silver"))
     query.awaitTermination()

@@ -11,7 +11,7 @@ its checkpoint. A stream with a new checkpoint adds to the output and removes no
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STREAM_COLUMN = "stream_id"
@@ -38,3 +38,16 @@ def read_output(spark, path: str, schema: str | None = None) -> DataFrame:
         if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
+
+
+def table_stream(spark: SparkSession, path: str, pattern: str = "*", files_per_batch: int = 1) -> DataFrame:
+    """The rows of a Parquet table as a stream, a few files at a time. The table is a single file,
+    or a folder of files of which those are read whose names match ``pattern``."""
+    path = path.rstrip("/")
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
+    folder, _, name = path.rpartition("/")
+    file = spark.read.format("binaryFile").load(path).select("path").first()
+    if file is not None and file["path"].endswith(f"/{name}"):
+        path, pattern = folder, name  # a stream reads folders only
+    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(path))

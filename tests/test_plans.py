@@ -3,6 +3,10 @@ shuffle, and scans read only the columns and partitions they need."""
 
 from __future__ import annotations
 
+import glob
+import shutil
+import tempfile
+
 import pytest
 
 from strata.operators import marts
@@ -39,6 +43,22 @@ def test_stored_gold_prunes_measure_partitions_and_columns(spark, sf001):
 
 
 def test_bronze_scan_reads_only_needed_columns(spark, sf001):
-    text = plan_text(dashboard.kpi_by_measure(spark, sf001))
+    text = plan_text(marts.kpi_by_measure(structured.structured_inputs(spark, sf001).gold))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "Geolocation" not in schema and "TotalPopulation" not in schema
+
+
+def test_dashboards_reuse_stored_gold_until_its_inputs_change(spark, odd):
+    folder = tempfile.mkdtemp(prefix="gold-reuse-")
+    for name in ("outcome_records", "acs_responses"):
+        shutil.copy(f"{odd}/{name}.parquet", folder)
+    first = dashboard.kpi_by_measure(spark, folder)
+    second = plan_text(dashboard.kpi_tile(spark, folder))
+    assert "Join" not in second and "PartitionFilters: [isnotnull(measure_id" in second
+    kept = sorted(map(str, first.collect()))
+    spark.read.parquet(f"{odd}/outcome_records.parquet").where("MeasureId = 'OBESITY'").write.mode("overwrite").parquet(
+        f"{folder}/fewer")
+    part, = glob.glob(f"{folder}/fewer/*.parquet")
+    shutil.copy(part, f"{folder}/outcome_records.parquet")
+    assert {r["measure_id"] for r in dashboard.kpi_by_measure(spark, folder).collect()} <= {"OBESITY"}
+    assert sorted(map(str, first.collect())) == kept  # a reader stays on its version

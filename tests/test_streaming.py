@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 from strata.operators.conform import SILVER_OUTCOME_COLUMNS, conform_outcomes
 from strata.operators.quality import clean_rows, flag_rows, outcome_rules
 from strata.plans import documents as doc_jobs
+from strata.plans import structured
 from strata.streaming import documents as doc_stream
 from strata.streaming import outcomes as out_stream
+from strata.streaming import sinks
 from strata.streaming.sinks import read_output
 
 
@@ -47,7 +51,7 @@ def test_outcome_stream_exactly_once_across_restarts(spark, odd):
     clean, quarantine, ckpt = (os.path.join(work, n) for n in ("clean", "quarantine", "ckpt"))
 
     def run():
-        stream = out_stream.outcome_stream(spark, src, "*.parquet")
+        stream = sinks.table_stream(spark, src, "*.parquet")
         out_stream.start_outcome_silver_stream(stream, clean, quarantine, ckpt).awaitTermination()
 
     run()
@@ -82,7 +86,7 @@ def test_document_stream_equals_batch_chunks(spark, sf001):
     docs_out, chunks_out, ckpt = (os.path.join(work, n) for n in ("docs", "chunks", "ckpt"))
 
     def run():
-        stream = doc_stream.landed_file_stream(spark, src, "*.parquet")
+        stream = sinks.table_stream(spark, src, "*.parquet")
         doc_stream.start_document_stream(stream, manifest, docs_out, chunks_out, ckpt).awaitTermination()
 
     run()
@@ -94,3 +98,36 @@ def test_document_stream_equals_batch_chunks(spark, sf001):
     want = doc_jobs.chunk_table(spark, sf001)
     assert _multiset(got, cols) == _multiset(want, cols)
     assert pd.Series([r[0] for r in got.select("chunk_id").collect()]).is_unique
+
+
+def test_streams_read_tables_of_one_file_or_many(spark, odd):
+    for parts in (None, 3):
+        folder = tempfile.mkdtemp(prefix="stream-tables-")
+        for name in ("outcome_records", "landed_files", "file_manifest"):
+            rows = spark.read.parquet(f"{odd}/{name}.parquet")
+            if parts:
+                rows.repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+            else:
+                shutil.copy(f"{odd}/{name}.parquet", folder)
+        clean = structured.structured_inputs(spark, folder).silver_outcomes
+        assert _multiset(out_stream.outcomes_stream_silver(spark, folder), clean.columns) == _multiset(clean, clean.columns)
+        chunks = doc_jobs.chunk_table(spark, folder)
+        assert _multiset(doc_stream.documents_stream_chunks(spark, folder), chunks.columns) == _multiset(chunks, chunks.columns)
+
+
+def test_a_source_landed_twice_in_different_batches_is_one_document(spark):
+    # Made-up pages and download records: one source under two paths, another under one.
+    folder = tempfile.mkdtemp(prefix="stream-sources-")
+    records = [("2024-01-01T00:00:00+00:00", n, f"http://x/{n}", p, "success", 9, "")
+               for n, p in (("a.html", "/d/2/a.html"), ("a.html", "/d/1/a.html"), ("b.html", "/d/b.html"))]
+    spark.createDataFrame(records, "run_ts_utc string, filename string, url string, local_path string, status string, "
+                                   "file_size_bytes long, error string").write.parquet(f"{folder}/file_manifest.parquet")
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    for path, text in (("/d/2/a.html", "second " * 200), ("/d/b.html", "other"), ("/d/1/a.html", "first")):
+        page = spark.createDataFrame([(f"file:{path}", at, 9, bytearray(text.encode()))],
+                                     "path string, modificationTime timestamp, length long, content binary")
+        page.coalesce(1).write.mode("append").parquet(f"{folder}/landed_files.parquet")
+        found = doc_stream.documents_stream_chunks(spark, folder)
+    want = doc_jobs.chunk_table(spark, folder)
+    assert _multiset(found, want.columns) == _multiset(want, want.columns)
+    assert {r["chunk_text"] for r in found.collect()} == {"first", "other"}

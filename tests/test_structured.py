@@ -208,7 +208,8 @@ def test_refresh_rerun_keeps_snapshots_and_grows_audit_logs(spark, odd):
     lake = lakehouse(spark, odd)
 
     def snapshot(name):
-        return sorted(tuple(str(v) for v in r) for r in lake.read(name).collect())
+        table = structured.stored_gold(spark, odd) if name == "gold_health_equity" else lake.read(name)
+        return sorted(tuple(str(v) for v in r) for r in table.collect())
 
     def log_rows(name):
         from pyspark.errors import AnalysisException
