@@ -57,31 +57,31 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
                     min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item that it leaks: where the item starts (in words,
     from 0; below 0 if its first words are missing there), how many words agree, and the item's words."""
-    items = benchmark.select("item_id", "text")
+    items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("_item"))
     keyed = docs.select("doc_id", "text").withColumns(row_key("text"))
     start = F.col("place") - F.col("item_place")
     hits = (_seeds(keyed, ["_id", "_print"], "place")
-            .join(broadcast_if_small(_seeds(items, ["item_id"], "item_place")), "seed")
-            .select("_id", "_print", "item_id", start.alias("start")).distinct()
-            .groupBy("_id", "_print", "item_id").agg(F.collect_list("start").alias("starts")))
+            .join(broadcast_if_small(_seeds(items, ["_item"], "item_place")), "seed")
+            .select("_id", "_print", "_item", start.alias("start")).distinct()
+            .groupBy("_id", "_print", "_item").agg(F.collect_list("start").alias("starts")))
     hits = broadcast_if_small(hits).withColumnsRenamed({"_id": "_hit_id", "_print": "_hit_print"})
-    targets = items.select("item_id", plain_words(F.col("text")).alias("item"))
+    targets = items.select("item_id", "_item", plain_words(F.col("text")).alias("item"))
     beside = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.array(s - 1, s, s + 1))))
     same = lambda ws, at: F.transform("item", lambda w, i: F.coalesce((F.get(ws, at + i) == w).cast("int"), F.lit(0)))
     compared = let(plain_words(F.col("text")), lambda ws: F.transform(beside, lambda at: let(
         same(ws, at), lambda x: F.struct(at.alias("start"), F.size(F.array_remove(x, 0)).alias("agreeing"),
                                          _stretches(x).alias("places")))))
-    aligned = (keyed.join(hits, same_row("_", "_hit_")).join(targets, "item_id")
-               .select("doc_id", "_print", "item_id", F.xxhash64("item").alias("item_print"),
+    aligned = (keyed.join(hits, same_row("_", "_hit_")).join(targets, "_item")
+               .select("doc_id", "_print", "item_id", "_item",
                        F.size("item").alias("item_words"), F.inline(compared)))
-    near = (Window.partitionBy("doc_id", "_print", "item_id", "item_print").orderBy("start")
+    near = (Window.partitionBy("doc_id", "_print", "_item").orderBy("start")
             .rangeBetween(0, MAX_SHIFT))
     first = F.struct(F.coalesce(F.get("places", F.lit(0)), F.col("item_words")).alias("place"), "start")
     joined = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near))))
     needed = min_share * F.col("item_words")
     return (aligned.withColumns({"joined": joined, "first": F.min(first).over(near)})
             .where((F.col("agreeing") >= needed) | (F.col("joined") >= F.least(F.lit(min_words), needed)))
-            .groupBy("doc_id", "_print", "item_id")
+            .groupBy("doc_id", "_print", "item_id", "_item")
             .agg(F.max(F.struct(F.greatest("agreeing", "joined").alias("matched_words"), "item_words",
                                 F.col("first.start").alias("start"))).alias("best"))
             .select("doc_id", "_print", "item_id", "best.start", "best.matched_words", "best.item_words"))

@@ -39,7 +39,7 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|"
+    r"(?:^|\s|(?<!no)(?<!has)(?<!with)(?<!without)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|"
     r"subscribe|sidebar|side-?bar|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|"
     r"site-?header|page-?header|topbar|comments?|comment-?list|disqus|replies|respond|share|sharing|social|"
     r"related|recommended|tags|login|signup|search)(?:$|[\s_-])", re.I)
@@ -112,12 +112,16 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
         FURNITURE.search(value.strip("\"'")) for value in _ROLE.findall(attributes))
 
 
-def _parse(page: str) -> tuple[_Block, list[tuple[_Block, list[str]]]]:
-    """The root of the blocks, and the runs of text of each block in page order."""
+def _parse(page: str, spared: set[int]) -> tuple[_Block, list[tuple[_Block, list[str]]], dict[int, int], bool]:
+    """The root of the blocks, the runs of text of each block in page order, the furniture that
+    could be a wrapper (by number of its tag, with its characters), and whether an article or
+    main element has text. Elements whose numbers are ``spared`` are no furniture."""
     root = _Block("body", None)
     block, runs = root, []
     opened: list[tuple[str, _Block]] = []  # element names and the block around each
     counts: dict[str, int] = {}  # open elements by name
+    wrappers: dict[int, int] = {}
+    within, in_article = None, False
     dropped = 0  # number of open elements when furniture began, from 1
 
     def close(down_to: int) -> None:
@@ -128,14 +132,18 @@ def _parse(page: str) -> tuple[_Block, list[tuple[_Block, list[str]]]]:
         if dropped > len(opened):
             dropped = 0
 
-    for kind, name, attributes in _tokens(page):
+    for number, (kind, name, attributes) in enumerate(_tokens(page)):
         if kind == "text":
-            if not dropped:
+            if dropped:
+                if within is not None:
+                    wrappers[within] += len(name.strip())
+            else:
                 if not runs or runs[-1][0] is not block or runs[-1][1] is None:
                     runs.append((block, []))
                 runs[-1][1].append(name)
                 n = len(name) - name.count(" ") if name.isspace() else len(name)
                 block.chars += n
+                in_article |= bool((counts.get("article") or counts.get("main")) and not name.isspace())
                 if counts.get("a"):
                     block.linked += n
         elif kind == "close":
@@ -161,8 +169,12 @@ def _parse(page: str) -> tuple[_Block, list[tuple[_Block, list[str]]]]:
                 continue
             opened.append((name, block))
             counts[name] = counts.get(name, 0) + 1
-            if not dropped and _is_furniture(name, attributes, bool(counts.get("article") or counts.get("main"))):
+            if not dropped and number not in spared and _is_furniture(
+                    name, attributes, bool(counts.get("article") or counts.get("main"))):
                 dropped = len(opened)
+                within = number if name == "form" or name not in DROPPED | {"header"} else None
+                if within is not None:
+                    wrappers[within] = 0
             if dropped:
                 continue
             block.tags += 1
@@ -171,7 +183,7 @@ def _parse(page: str) -> tuple[_Block, list[tuple[_Block, list[str]]]]:
                 block.tags -= 1
                 block = _Block(name, block)
                 runs.append((block, []))
-    return root, runs
+    return root, runs, wrappers, in_article
 
 
 def _measure(root: _Block) -> list[_Block]:
@@ -228,7 +240,15 @@ def _article_blocks(root: _Block) -> set[int]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line, with character references decoded."""
-    root, runs = _parse(page or "")
+    spared: set[int] = set()
+    while True:
+        root, runs, wrappers, in_article = _parse(page or "", spared)
+        # A wrapper of the whole page can look like furniture by a class name, or be a form.
+        largest = max(wrappers, key=wrappers.get, default=None)
+        left = sum(len(part.strip()) for _, parts in runs for part in parts)
+        if largest is None or in_article or 2 * wrappers[largest] <= left + sum(wrappers.values()):
+            break
+        spared.add(largest)
     if not root.children and not root.chars:
         return ""
     chosen = _article_blocks(root)

@@ -90,6 +90,8 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     keys = np.concatenate([k for k, _ in parts])
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], np.concatenate([c for _, c in parts])[order]
+    if not len(keys):
+        return keys, counts
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     return keys[starts], np.add.reduceat(counts, starts)
 

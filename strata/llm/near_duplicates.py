@@ -206,11 +206,13 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each component the document that names it, with
-    its own columns. Of rows that repeat its doc_id one stays; rows without an id all stay."""
+    its own columns. Of rows that repeat its doc_id each different text stays once; rows without an
+    id all stay."""
     found = saved(near_duplicate_components(docs).where("doc_id is not null"))
     keep = found.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
     drop = found.join(keep, "doc_id", "left_anti").select("doc_id").distinct()
     repeated = broadcast_if_small(keep.where("rows > 1").select("doc_id"))
     rest = docs.join(broadcast_if_small(drop), "doc_id", "left_anti")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = (rest.join(repeated, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
     return rest.join(repeated, "doc_id", "left_anti").unionByName(once)

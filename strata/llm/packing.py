@@ -26,11 +26,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import number_in_groups, saved
-from strata.llm.tokens import WordTokenizer
+from strata.llm.tokens import KeptTokenizer
 from strata.sources.tables import table_scan
 
 CAPACITY = 4096
@@ -117,9 +118,9 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray
     return placed
 
 
-def _pieces(definition: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pieces(kept: Broadcast[KeptTokenizer], capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(definition), np.array([END_ID], dtype="<u4")
+        tokenizer, end = kept.value.get(), np.array([END_ID], dtype="<u4")
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
@@ -157,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as f:
         definition = f.read()
     pieces = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pieces(definition, capacity),
+        _pieces(docs.sparkSession.sparkContext.broadcast(KeptTokenizer(definition)), capacity),
         "doc_id long, piece int, start long, length long, ids_crc32 long"))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     parts = max(1, sum(counts.values()) // PIECES_PER_PART)

@@ -7,10 +7,8 @@ hashed, and each host's distinct documents are counted per line. A line in more
 with less than ``min_share_left`` of its words once such lines are removed is depleted
 and rejected.
 
-Copies of one text would make all of its lines look like furniture. A line therefore
-also needs documents of many different word counts: they are entered in a 64-bit map,
-of which ``min_lengths`` bits have to be set. Copies, exact or near, have about the same
-word count and set a few bits only, however many they are.
+Copies of one text count as one document, or they would make all of its lines look like
+furniture. Documents that differ anywhere count each.
 
 Odd input: a null text is an empty one and fails the rules; a null source is a host of
 its own; repeated rows are judged alike and all returned; a null doc_id is a value like
@@ -31,7 +29,6 @@ from strata.sources.tables import table_scan
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_DOCUMENTS = 50
-MIN_LENGTHS = 32
 MIN_SHARE_LEFT = 0.3
 
 
@@ -98,22 +95,17 @@ def _document_lines(docs: DataFrame) -> DataFrame:
     marked = let(F.sort_array(hashed), lambda s: F.transform(s, lambda x, k: F.struct(
         x["line"].alias("line"), x["words"].alias("words"),
         ((k == 0) | (F.get(s, k - 1)["line"] != x["line"])).alias("first"))))
-    total = lambda s: F.aggregate(s, F.lit(0), lambda n, x: n + x["words"])
-    return (docs.select(F.coalesce("source", F.lit("")).alias("_host"),
+    return (docs.select(F.coalesce("source", F.lit("")).alias("_host"), F.xxhash64("text").alias("_text"),
                         *[c.alias(n) for n, c in row_key("text", "source").items()], marked.alias("_lines"))
-                .withColumn("_length", total(F.col("_lines")))
-                .select("_host", "_id", "_print", "_length", F.inline("_lines")))
+            .select("_host", "_id", "_print", "_text", F.inline("_lines")))
 
 
 def depleted_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
-                       min_lengths: int = MIN_LENGTHS,
                        min_share_left: float = MIN_SHARE_LEFT) -> DataFrame:
     """Row keys of the documents that consist mostly of lines their host repeats."""
     lines = _document_lines(docs)
-    length_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("_length", F.lit(64)))
-    repeated = (lines.where("first").groupBy("_host", "line")
-                .agg(F.count(F.lit(1)).alias("n"), F.bit_or(length_bit).alias("lengths"))
-                .where((F.col("n") > max_documents) & (F.bit_count("lengths") >= min_lengths))
+    repeated = (lines.where("first").select("_host", "line", "_text").distinct()
+                .groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
                 .select("_host", "line", F.lit(True).alias("repeated")))
     return (lines.join(broadcast_if_small(repeated), ["_host", "line"], "left")
             .groupBy("_id", "_print")

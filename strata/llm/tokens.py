@@ -16,6 +16,25 @@ from strata.llm.shingles import word_blocks
 MAX_KNOWN_WORDS = 1 << 20
 
 
+class KeptTokenizer:
+    """A tokenizer that is built once in each Python process that uses it.
+
+    As the value of a broadcast variable it outlives the tasks of a reused worker, and with it
+    the words that these have met. Only the definition is sent."""
+
+    def __init__(self, definition: str) -> None:
+        self.definition = definition
+        self.built: WordTokenizer | None = None
+
+    def __reduce__(self) -> tuple:
+        return KeptTokenizer, (self.definition,)
+
+    def get(self) -> WordTokenizer:
+        if self.built is None:
+            self.built = WordTokenizer(self.definition)
+        return self.built
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer whose ids of a text are those of its words in turn.
 

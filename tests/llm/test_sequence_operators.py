@@ -166,6 +166,27 @@ def test_article_text():
     assert html_article.main_text("<a " * 200_000 + '<a "' * 200_000) == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content no-sidebar'>", "<div class='elementor-widget-container'>",
+    "<div class='post-with-comments'>", "<form>", "<div id=widget><div class=menu-page>"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_articles_in_wrappers_that_look_like_furniture(wrapper, element):
+    # A made-up page.
+    text = "A long enough sentence of the article, with several words in it. " * 5
+    page = (f"<body><nav><a href=/>Home</a></nav>{wrapper}<{element}><h1>Title</h1><p>{text}</p><div class=share>Share this</div>"
+            f"<p>{text}</p></{element}><div class=comments><p>A comment</p></div>{'</div></div>' if 'div' in wrapper else '</form>'}"
+            "<footer>Imprint</footer></body>")
+    assert html_article.main_text(page) == f"Title\n{text.strip()}\n{text.strip()}"
+
+
+def test_scores_without_training_texts(spark):
+    docs = frame(spark, [(1, "two words", "a"), (2, None, "a")]).withColumn("held_out", F.lit(True))
+    got = {r["doc_id"]: r for r in language_model.score_documents(docs).collect()}
+    assert {i: (r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for i, r in got.items()} == {1: (3, 0, 0, 0), 2: (1, 0, 0, 0)}
+    assert math.isclose(got[1]["score"], -10 * math.log10(256)) and math.isclose(got[2]["score"], -math.log10(256))
+    assert language_model.score_documents(docs.limit(0)).count() == 0
+
+
 def test_pipeline_on_a_table_set(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.count() > 500 and packed.where("offset + length > 4096").count() == 0

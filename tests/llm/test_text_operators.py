@@ -41,6 +41,28 @@ def test_documents_of_repeated_lines_are_rejected_and_copies_are_not(spark):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_kept_documents_equal_brute_force(spark):
+    rng = random.Random(12)
+    notices = [" ".join(sentence(rng, n)) for n in (20, 40, 60)]
+    rows = []
+    for i in range(700):
+        lines = rng.sample(notices, rng.randrange(4)) + [" ".join(sentence(rng, rng.randrange(1, 26))) for _ in range(rng.randrange(3))]
+        rows.append((i, "\n".join(lines + lines[:rng.randrange(2)]).replace("w1", rng.choice(["w1", "W1"])), rng.choice(["big", "big", "small"])))
+    rows += [(1000 + k, rows[k % 5][1], "big") for k in range(300)] + ODD
+    lines_of = lambda text: [" ".join(WORD.findall(line)).lower() for line in (text or "").split("\n") if WORD.search(line)]
+    having = {}
+    for _, text, host in rows:
+        for line in lines_of(text):
+            having.setdefault((host or "", line), set()).add(text)
+    got = quality.judge_quality(frame(spark, rows)).select("doc_id", "text", "source", "base_failed", "kept").collect()
+    assert len(got) == len(rows)
+    for _, text, host, failed, kept in got:
+        words = [(len(line.split()), len(having[host or "", line]) > 50) for line in lines_of(text)]
+        left, total = sum(n for n, often in words if not often), sum(n for n, _ in words)
+        assert kept == (not failed and not left < 0.3 * total), text
+    assert 0 < sum(r["kept"] for r in got) < sum(not r["base_failed"] for r in got)
+
+
 def _components(rows):
     sets = {}
     for i, text, _ in rows:
@@ -156,3 +178,20 @@ def test_similar_licenses_are_told_apart(spark):
              bsd.format(""): {"BSD", "BSD-2-Clause"}, bsd.format(third): {"BSD", "BSD-3-Clause"}}
     found = licenses.license_notices(frame(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
     assert {(r["doc_id"], r["license"]) for r in found} == {(i, n) for i, names in enumerate(texts.values()) for n in names}
+
+
+def test_items_without_an_id_leak_too(spark):
+    rng = random.Random(13)
+    items = [(None, " ".join(sentence(rng, 20))), (None, " ".join(sentence(rng, 20))), (1, " ".join(sentence(rng, 20)))]
+    docs = frame(spark, [(i, " ".join([*sentence(rng, 30), item, *sentence(rng, 30)]), "a") for i, (_, item) in enumerate(items)])
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.leaked_passages(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start"]) for r in got if r["item_id"]) == [(2, 1, 30)]
+    assert {r["doc_id"] for r in got} == {0, 1, 2} and decontamination.drop_contaminated(docs, bench).count() == 0
+
+
+def test_different_texts_of_one_id_are_all_kept(spark):
+    rng = random.Random(14)
+    one, two = (" ".join(sentence(rng, 30)) for _ in range(2))
+    rows = frame(spark, [(1, one, "a"), (1, two, "a"), (1, two, "a"), (2, one, "a")])
+    assert sorted((r["doc_id"], r["text"]) for r in near_duplicates.keep_one_per_group(rows).collect()) == sorted([(1, one), (1, two)])
