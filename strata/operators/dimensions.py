@@ -7,6 +7,8 @@ large share of the rows never has to fit in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -205,3 +207,48 @@ def county_key_audit(bronze: DataFrame) -> DataFrame:
         F.count_if(proper & ~exact).alias("padded_rows"),
         F.count_if(~proper).alias("malformed_rows"),
         F.sort_array(F.collect_set(F.when(~proper, key))).alias("malformed_keys"))
+
+
+def _places(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with their landed key and the state and county they name, in lower case."""
+    named = lambda c: F.nullif(F.lower(F.trim(c)), F.lit(""))
+    return bronze.withColumns({"location_id": F.trim(F.col("LocationID").cast("string")),
+                               "state_abbr": named("StateAbbr"), "county_name": named("LocationName")})
+
+
+def county_key_repair(bronze: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The county of outcome rows whose key was lost or damaged, by the state and county they name.
+
+    One row per malformed key, state and name. Known counties are those of rows with proper
+    keys, under each name found there. Names are compared within their state only; a county is
+    near if at most ``max_distance`` letters differ. ``candidates`` are the nearest ones, and
+    ``county_fips`` is set if there is just one."""
+    rows = _places(bronze)
+    proper = is_proper_key("LocationID", 5)
+    asked = rows.where(~proper).groupBy("location_id", "state_abbr", "county_name").agg(
+        F.count(F.lit(1)).alias("record_count"))
+    known = rows.where(proper).select(
+        F.col("state_abbr").alias("_state"), F.col("county_name").alias("_known"),
+        normalize_key("LocationID", 5).alias("_county")).distinct()
+    apart = F.levenshtein("county_name", "_known", max_distance)
+    near = (asked.select("state_abbr", "county_name").distinct()
+            .join(known, (F.col("state_abbr") == F.col("_state"))
+                  & (F.abs(F.length("county_name") - F.length("_known")) <= max_distance) & (apart >= 0))
+            .groupBy("state_abbr", "county_name", apart.alias("distance"))
+            .agg(F.sort_array(F.collect_set("_county")).alias("candidates"))
+            .groupBy("state_abbr", "county_name")
+            .agg(F.min(F.struct("distance", "candidates")).alias("nearest")))
+    only = F.when(F.size("nearest.candidates") == 1, F.get("nearest.candidates", F.lit(0)))
+    return asked.join(near, ["state_abbr", "county_name"], "left").select(
+        "location_id", "state_abbr", "county_name", "record_count", only.alias("county_fips"),
+        F.col("nearest.distance").alias("distance"),
+        F.coalesce("nearest.candidates", F.array().cast("array<string>")).alias("candidates"))
+
+
+def with_repaired_keys(bronze: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The Bronze rows with a malformed key for which ``repairs`` name one county, with its key."""
+    keys = ("location_id", "state_abbr", "county_name")
+    found = repairs.where("county_fips is not null").select(*[F.col(c).alias(f"_{c}") for c in keys], "county_fips")
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
+    return (_places(bronze.where(~is_proper_key("LocationID", 5))).join(found, same)
+            .withColumn("LocationID", F.col("county_fips")).select(*bronze.columns))

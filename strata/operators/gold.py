@@ -166,3 +166,33 @@ def post_run_checks(silver_outcomes: DataFrame, silver_indicators: DataFrame,
     for more in parts[1:]:
         out = out.unionByName(more)
     return out
+
+
+def county_prints(outcomes: DataFrame, indicators: DataFrame) -> DataFrame:
+    """For each county with Gold rows, a fingerprint of all the clean rows these come from."""
+    def prints(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+        row = F.xxhash64(*columns)
+        return df.groupBy("county_fips").agg(F.struct(
+            F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("xor"),
+            F.sum(F.pmod(row, F.lit(2147483647))).alias("sum")).alias(name))
+    return prints(outcomes, sorted(set(outcomes.columns) - {"source_path"}), "outcomes").join(
+        prints(indicators, sorted(set(indicators.columns) - {"source_path"}), "indicators"), "county_fips")
+
+
+def touched_counties(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The counties whose fingerprints differ, or that only one side has."""
+    old = before.select("county_fips", F.struct("outcomes", "indicators").alias("old"))
+    new = now.select("county_fips", F.struct("outcomes", "indicators").alias("new"))
+    return old.join(new, "county_fips", "full_outer").where(~F.col("old").eqNullSafe(F.col("new"))).select("county_fips")
+
+
+def changed_rows(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per county, how many Gold rows were removed and added between two states; each copy of a
+    row counts, and counties without a change are left out."""
+    copies = (before.select(*GOLD_COLUMNS, F.lit(1).alias("old"), F.lit(0).alias("new"))
+              .unionByName(now.select(*GOLD_COLUMNS, F.lit(0).alias("old"), F.lit(1).alias("new")))
+              .groupBy(*GOLD_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    more = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    return copies.groupBy("county_fips").agg(
+        F.sum("old").alias("rows_before"), more("old", "new").alias("rows_removed"),
+        more("new", "old").alias("rows_added"), F.sum("new").alias("rows_after")).where("rows_removed + rows_added > 0")

@@ -21,7 +21,7 @@ from strata.plans.common import (
 )
 from strata.session import use_shared_checkpoints
 from strata.sources.csv import csv_scan
-from strata.sources.tables import table_if_exists, table_scan
+from strata.sources.tables import Lakehouse, table_if_exists, table_scan
 
 # Columns of a landed outcome extract and their types.
 OUTCOME_SOURCE_SCHEMA = (
@@ -38,6 +38,9 @@ REQUIRED_OUTCOME_TYPES = [
     ("Data_Value", "double"),
 ]
 
+# What each county's Gold rows were made from.
+GOLD_PRINTS = "gold_county_prints"
+
 FRESHNESS_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FRESHNESS_MAX_AGE = timedelta(days=30)
 
@@ -214,6 +217,36 @@ def stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return lakehouse(spark, base_dir).read_current(GOLD_TABLE)
 
 
+def gold_incremental(lake: Lakehouse, inputs: StructuredInputs) -> DataFrame:
+    """Bring the Gold table stored in ``lake`` up to date with the Silver rows of ``inputs``.
+
+    Fingerprints of each county's clean rows, kept beside Gold, tell which counties were
+    touched by new loads, corrections or withdrawals. Only these are joined again; the new
+    version of Gold takes all other rows as they are. Returns the counties whose Gold rows
+    changed, with how many were removed and added. Without stored Gold all of it is built. A run
+    that is cut short before its last write is simply repeated."""
+    outcomes, indicators = inputs.silver_outcomes, inputs.silver_indicators
+    spark = lake.spark
+    use_shared_checkpoints(spark)
+    prints = gold_ops.county_prints(outcomes, indicators).checkpoint()
+    stored, before = lake.read_current(GOLD_TABLE), lake.read_current(GOLD_PRINTS)
+    if stored is None:
+        stored = spark.createDataFrame([], inputs.gold.schema)
+    if before is None:  # what stored Gold was made from is unknown, so all counties are done again
+        touched = stored.select("county_fips").union(prints.select("county_fips")).distinct()
+    else:
+        touched = gold_ops.touched_counties(before, prints)
+    touched = touched.checkpoint()
+    again = lambda df: df.join(touched, "county_fips", "left_semi")
+    redone = gold_ops.gold_fact(again(outcomes), again(indicators)).checkpoint()
+    changes = lake.write_version(gold_ops.changed_rows(again(stored), redone), "gold_changes")
+    if not touched.isEmpty():
+        rest = stored.join(touched, "county_fips", "left_anti")
+        lake.write_version(rest.select(*redone.columns).unionByName(redone), GOLD_TABLE, partition_by=["measure_id"])
+        lake.write_version(prints, GOLD_PRINTS)
+    return changes
+
+
 def gold_validation(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Validate Gold and append the typed audit row to the Gold audit log.
 
@@ -360,6 +393,15 @@ def county_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.county_key_audit(table_scan(spark, base_dir, "outcome_records"))
 
 
+def county_key_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The counties of outcome rows with lost or damaged keys, found by state and county name.
+    Rows with a single candidate are written with its key, ready to be loaded again."""
+    bronze, lake = table_scan(spark, base_dir, "outcome_records"), lakehouse(spark, base_dir)
+    repairs = lake.write_version(dimensions.county_key_repair(bronze), "county_key_repairs")
+    lake.overwrite(dimensions.with_repaired_keys(bronze, repairs), "outcomes_with_repaired_keys")
+    return repairs
+
+
 def latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.latest_runs(table_scan(spark, base_dir, "dq_run_log"))
 
