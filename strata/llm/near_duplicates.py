@@ -8,15 +8,16 @@ is at least 0.8. The join is exact and has these steps:
    shingle among the first fifth of each (the prefix), so only prefixes are compared.
    Frequent shingles are found with a counter table of fixed size over all documents;
    it decides the order only, so collisions in it cost time and never a link.
-3. Members with equal prefixes and equal size become one group, and candidate pairs are
-   pairs of groups that share a prefix shingle. A bit map of each set gives an upper bound of the
-   overlap and discards most pairs before any text is read.
-4. Remaining pairs are expanded to members and verified on the whole sets.
+3. Members with equal prefixes and equal size become one group, which takes part in the join
+   as a single row per prefix shingle. Pairs of groups are dropped by size, by where in the
+   prefixes their shared shingle stands, and by bit maps that bound the overlap from above.
+4. Remaining pairs of groups are expanded to members and verified on the whole sets.
 
 A large family of near copies would give a number of pairs that is the square of its size.
 Since the result is the connected group, pairs are first taken between each group and one
 centre per shared shingle; once those links are joined up, only pairs between groups that
-are still apart are compared, all of them.
+are still apart are compared, all of them. Groups that share a very common shingle meet in
+blocks of bounded size, and a pair is taken up at its first shared shingle only.
 
 Odd input: a null or empty text has no shingles and is linked with nothing; a null doc_id is
 not linked and gets a null component; rows that repeat a doc_id stand for one document,
@@ -34,12 +35,18 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import broadcast_if_small, saved
 from strata.llm.components import connected_components
-from strata.llm.shingles import fingerprint, parity_map, shingle_sets
+from strata.llm.shingles import LEAST_MAP_BITS, fingerprint, parity_map, shingle_sets
 from strata.llm.verification import SIMILARITY_PERCENT, confirmed, similar_sizes
 from strata.sources.tables import table_scan
 
 COUNTERS = 1 << 21
 COUNTER_BLOCKS = 64
+# Groups that share a shingle are compared in blocks: so many that ask, and that they ask.
+BLOCK_ASKERS = 500
+BLOCK_GROUPS = 4000
+# So many shingles before a prefix entry tell whether two groups have met already.
+ENTRIES_BEFORE = 8
+SKETCH_WORDS = LEAST_MAP_BITS // 64
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +86,11 @@ def frequent_counters(docs: DataFrame) -> bytes:
     return np.packbits(counts.ravel() > mean + 8 * np.sqrt(mean) + 20).tobytes()
 
 
+def _folded(bits: bytes) -> np.ndarray:
+    """A bit map of any length as ``SKETCH_WORDS`` numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, dtype=np.uint64).reshape(-1, SKETCH_WORDS))
+
+
 def _signatures(frequent: bytes):
     """For each document: set size, fingerprint of the set, bit map and prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +110,7 @@ def _signatures(frequent: bytes):
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()),
+                "sketch": pa.array([_folded(m).view(np.int64) for m in maps], pa.list_(pa.int64())),
                 "print": pa.array(prints, pa.binary()), "bits": pa.array(maps, pa.binary()),
                 "prefix": pa.ListArray.from_arrays(ends, np.concatenate([*prefixes, np.empty(0, np.int64)]))})
     return run
@@ -128,6 +141,43 @@ def _is_early(at: str, n: str) -> Column:
     return F.col(at) < F.col(n) - F.ceil(most * F.col(n) / (100 + SIMILARITY_PERCENT)) + 1
 
 
+def _able(one: str, two: str) -> Column:
+    """Whether the folded bit maps of two groups allow a link; true where a group has none."""
+    apart = sum(F.bit_count(F.get(f"sketch{one}", F.lit(i)).bitwiseXOR(F.get(f"sketch{two}", F.lit(i))))
+                for i in range(SKETCH_WORDS))
+    total = F.col(f"n{one}") + F.col(f"n{two}")
+    return F.coalesce(100 * (total - apart) >= SIMILARITY_PERCENT * (total + apart), F.lit(True))
+
+
+def _groups_apart(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs of group parts that share a prefix shingle and lie in different components.
+
+    ``parts`` has a row per group and component of its members. At every shingle all parts outside
+    of its most frequent component (they ask) meet the parts of other components."""
+    placed = shared.join(parts, "group")
+    main = (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
+            .groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                    F.sum("size").alias("all"), F.max("size").alias("most"))
+            .where("all > most")
+            .select("shingle", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK_ASKERS).alias("rows"),
+                    F.ceil(F.col("all") / BLOCK_GROUPS).alias("columns")))
+    apart = saved(placed.join(main, "shingle"))
+    place, own = F.xxhash64("group", "component"), ["group", "component", "n", "sketch", "early", "before"]
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asking = apart.where("component != main").select(
+        "shingle", F.pmod(place, "rows").alias("row"), every("columns").alias("column"),
+        *[F.col(c).alias(f"{c}_a") for c in own])
+    asked = apart.select(
+        "shingle", every("rows").alias("row"), F.pmod(place, "columns").alias("column"),
+        (F.col("component") == F.col("main")).alias("in_main"), *[F.col(c).alias(f"{c}_b") for c in own])
+    once = F.col("in_main") | (F.col("component_a") < F.col("component_b"))
+    return (asking.join(asked, ["shingle", "row", "column"])
+            .where((F.col("component_a") != F.col("component_b")) & once & similar_sizes("n_a", "n_b")
+                   & F.when(F.col("n_a") <= F.col("n_b"), F.col("early_a")).otherwise(F.col("early_b"))
+                   & ~F.arrays_overlap("before_a", "before_b") & _able("_a", "_b"))
+            .select("group_a", "component_a", "group_b", "component_b").distinct())
+
+
 def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of members that are linked."""
     maps = members.select("node", "n", "bits")
@@ -144,7 +194,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(docs.mapInArrow(
         _signatures(frequent_counters(docs)),
-        "doc_id long, n long, print binary, bits binary, prefix array<long>"))
+        "doc_id long, n long, sketch array<long>, print binary, bits binary, prefix array<long>"))
 
     # 1. Equal sets are one member, named by its smallest id.
     known = signed.where("n > 0 and doc_id is not null")
@@ -154,41 +204,43 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                                 .where("doc_id != node").select("doc_id", "print"))
     members = known.join(copies, ["doc_id", "print"], "left_anti").withColumnRenamed("doc_id", "node")
 
-    # 2., 3. Groups of equal prefix and size, and the shingles that several groups share.
-    groups = saved(members.groupBy("n", F.xxhash64("prefix").alias("key"))
-                   .agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size")))
-    inside = (members.join(groups.where("size > 1"), ["n"])
-              .where((F.xxhash64("prefix") == F.col("key")) & (F.col("node") != F.col("first")))
-              .select(F.col("first").alias("a"), F.col("node").alias("b")))
-    entries = (members.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
-               .select("node", "shingle", _is_early("at", "n").alias("early")))
+    # 2., 3. Groups of equal prefix and size, named by their first member.
+    members = members.withColumn("key", F.xxhash64("prefix"))
+    groups = (members.groupBy("n", "key").agg(F.min("node").alias("group"), F.count(F.lit(1)).alias("size"))
+              .where("size > 1").drop("size"))
+    inside = broadcast_if_small(members.select("node", "n", "key").join(broadcast_if_small(groups), ["n", "key"]))
+    families = broadcast_if_small(inside.select("group").distinct().withColumn("several", F.lit(True)))
+    firsts = (members.join(inside.where("node != group"), ["node", "n", "key"], "left_anti")
+              .withColumnRenamed("node", "group").join(families, "group", "left"))
+    before = F.slice("prefix", F.greatest(F.col("at") - ENTRIES_BEFORE, F.lit(0)) + 1,
+                     F.least("at", F.lit(ENTRIES_BEFORE)))
+    entries = (firsts.select("group", "n", F.when(F.col("several").isNull(), F.col("sketch")).alias("sketch"),
+                             "prefix", F.posexplode("prefix").alias("at", "shingle"))
+               .select("group", "n", "sketch", "shingle", _is_early("at", "n").alias("early"), before.alias("before")))
+
+    # The shingles that several groups share, and the first one of each group of several members.
+    starts_family = F.max(F.col("sketch").isNull() & (F.size("before") == 0))
     centres = (entries.groupBy("shingle")
-               .agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.max("early").alias("any_early"))
-               .where("centre < last and any_early").drop("last", "any_early"))
+               .agg(F.min("group").alias("centre"), F.max("group").alias("last"), F.max("early").alias("any_early"),
+                    starts_family.alias("starts_family"))
+               .where("centre < last and any_early or starts_family").select("shingle", "centre"))
     shared = saved(entries.join(centres, "shingle"))
 
-    # 4. Links to the centre that shares most of a member's prefix.
-    nearest = (shared.where("centre != node").groupBy("node", "centre").agg(F.count(F.lit(1)).alias("common"))
-               .groupBy("node").agg(F.max_by("centre", F.struct("common", -F.col("centre"))).alias("a")))
-    pairs = nearest.select("a", F.col("node").alias("b")).unionByName(inside).distinct()
+    # 4. Links to the centre that shares most of a group's prefix, and from its first member to others.
+    nearest = (shared.where("centre != group").groupBy("group", "centre").agg(F.count(F.lit(1)).alias("common"))
+               .groupBy("group").agg(F.max_by("centre", F.struct("common", -F.col("centre"))).alias("a")))
+    pairs = nearest.select("a", F.col("group").alias("b")).unionByName(
+        inside.where("node != group").select(F.col("group").alias("a"), F.col("node").alias("b")))
     links = _verified(pairs, members, docs)
 
-    # All pairs that share a shingle and are still apart.
-    joined = connected_components(links)
-    placed = shared.drop("centre").join(joined, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    main = (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
-            .groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                    F.count(F.lit(1)).alias("parts"))
-            .where("parts > 1").drop("parts"))
-    apart = saved(placed.join(main, "shingle").join(members.select("node", "n"), "node"))
-    others = apart.select("shingle", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("early").alias("early_b"),
-                          F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"))
-    rest = (apart.where("component != main").withColumnsRenamed({"node": "a", "n": "na"}).drop("main")
-            .join(others, "shingle")
-            .where((F.col("component") != F.col("other")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-                   & F.when(F.col("na") <= F.col("nb"), F.col("early")).otherwise(F.col("early_b"))
-                   & similar_sizes("na", "nb"))
+    # All pairs that share a shingle and are still apart, those within a group included.
+    placed = saved(members.select("node", "n", "key").join(inside, ["node", "n", "key"], "left")
+                   .join(connected_components(links), "node", "left")
+                   .select("node", F.coalesce("group", "node").alias("group"),
+                           F.coalesce("component", "node").alias("component")))
+    found = _groups_apart(shared.drop("centre"), placed.select("group", "component").distinct())
+    side = lambda name: placed.toDF(name, f"group_{name}", f"component_{name}")
+    rest = (found.join(side("a"), ["group_a", "component_a"]).join(side("b"), ["group_b", "component_b"])
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.unionByName(_verified(rest, members, docs))
 
