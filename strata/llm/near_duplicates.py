@@ -149,11 +149,12 @@ def _able(one: str, two: str) -> Column:
     return F.coalesce(100 * (total - apart) >= SIMILARITY_PERCENT * (total + apart), F.lit(True))
 
 
-def _groups_apart(shared: DataFrame, parts: DataFrame) -> DataFrame:
+def _groups_apart(shared: DataFrame, parts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Pairs of group parts that share a prefix shingle and lie in different components.
 
     ``parts`` has a row per group and component of its members. At every shingle all parts outside
-    of its most frequent component (they ask) meet the parts of other components."""
+    of its most frequent component (they ask) meet the parts of other components. Sizes, bit maps and
+    earlier entries come from the groups' first members only for entries that are compared."""
     placed = shared.join(parts, "group")
     main = (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
             .groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
@@ -162,6 +163,12 @@ def _groups_apart(shared: DataFrame, parts: DataFrame) -> DataFrame:
             .select("shingle", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK_ASKERS).alias("rows"),
                     F.ceil(F.col("all") / BLOCK_GROUPS).alias("columns")))
     apart = saved(placed.join(main, "shingle"))
+    before = F.slice("prefix", F.greatest(F.col("at") - ENTRIES_BEFORE, F.lit(0)) + 1,
+                     F.least("at", F.lit(ENTRIES_BEFORE)))
+    known = firsts.join(broadcast_if_small(apart.select("group").distinct()), "group", "left_semi").select(
+        "group", "n", "prefix", F.when(F.col("several").isNull(), F.col("sketch")).alias("sketch"))
+    apart = saved(apart.join(known, "group").where(F.get("prefix", "at") == F.col("shingle"))
+                  .select(*apart.columns, "n", "sketch", _is_early("at", "n").alias("early"), before.alias("before")))
     place, own = F.xxhash64("group", "component"), ["group", "component", "n", "sketch", "early", "before"]
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     asking = apart.where("component != main").select(
@@ -212,19 +219,15 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     families = broadcast_if_small(inside.select("group").distinct().withColumn("several", F.lit(True)))
     firsts = (members.join(inside.where("node != group"), ["node", "n", "key"], "left_anti")
               .withColumnRenamed("node", "group").join(families, "group", "left"))
-    before = F.slice("prefix", F.greatest(F.col("at") - ENTRIES_BEFORE, F.lit(0)) + 1,
-                     F.least("at", F.lit(ENTRIES_BEFORE)))
-    entries = (firsts.select("group", "n", F.when(F.col("several").isNull(), F.col("sketch")).alias("sketch"),
-                             "prefix", F.posexplode("prefix").alias("at", "shingle"))
-               .select("group", "n", "sketch", "shingle", _is_early("at", "n").alias("early"), before.alias("before")))
+    entries = firsts.select("group", "n", "several", F.posexplode("prefix").alias("at", "shingle"))
 
     # The shingles that several groups share, and the first one of each group of several members.
-    starts_family = F.max(F.col("sketch").isNull() & (F.size("before") == 0))
+    starts_family = F.max(F.coalesce("several", F.lit(False)) & (F.col("at") == 0))
     centres = (entries.groupBy("shingle")
-               .agg(F.min("group").alias("centre"), F.max("group").alias("last"), F.max("early").alias("any_early"),
+               .agg(F.min("group").alias("centre"), F.max("group").alias("last"), F.max(_is_early("at", "n")).alias("any_early"),
                     starts_family.alias("starts_family"))
                .where("centre < last and any_early or starts_family").select("shingle", "centre"))
-    shared = saved(entries.join(centres, "shingle"))
+    shared = saved(entries.select("group", "at", "shingle").join(centres, "shingle"))
 
     # 4. Links to the centre that shares most of a group's prefix, and from its first member to others.
     nearest = (shared.where("centre != group").groupBy("group", "centre").agg(F.count(F.lit(1)).alias("common"))
@@ -238,7 +241,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                    .join(connected_components(links), "node", "left")
                    .select("node", F.coalesce("group", "node").alias("group"),
                            F.coalesce("component", "node").alias("component")))
-    found = _groups_apart(shared.drop("centre"), placed.select("group", "component").distinct())
+    found = _groups_apart(shared.drop("centre"), placed.select("group", "component").distinct(), firsts)
     side = lambda name: placed.toDF(name, f"group_{name}", f"component_{name}")
     rest = (found.join(side("a"), ["group_a", "component_a"]).join(side("b"), ["group_b", "component_b"])
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
