@@ -7,6 +7,8 @@ then quarantined by a rule) instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def to_double(col: Column | str) -> Column:
     return F.when(ok, text.try_cast("double"))
 
 
-def conform_outcomes(bronze: DataFrame, strict_keys: bool = False) -> DataFrame:
-    """Outcome Bronze rows to the eleven Silver outcome columns.
+def conform_outcomes(bronze: DataFrame, strict_keys: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Outcome Bronze rows to the eleven Silver outcome columns, and ``extra`` ones as they landed.
 
     With ``strict_keys`` a location that is not 1 to 5 digits gives no county, so that the
     row is quarantined; otherwise it is padded or cut to five characters.
@@ -60,6 +62,7 @@ def conform_outcomes(bronze: DataFrame, strict_keys: bool = False) -> DataFrame:
         "source_system",
         "source_path",
         "ingestion_ts",
+        *extra,
     )
 
 
