@@ -7,9 +7,11 @@ import time
 from pyspark.sql import functions as F
 
 from strata.functions.text import CODE_ELEMENTS, strip_unicode, tags_to_space, without_elements
+from strata.operators import chunking, documents
 from strata.operators.chunking import chunk_fixed
 from strata.sources.survey import payload_rows
 from strata.streaming.sinks import read_output, write_batch
+from tests.test_plans import plan_text
 
 
 def test_payloads_hold_only_strings_and_nulls(spark):
@@ -55,3 +57,14 @@ def test_batches_of_another_stream_are_kept(spark):
         write_batch(spark.range(n), path, 0)
     spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     assert read_output(spark, path).count() == 7
+
+
+def test_python_steps_on_whole_files_hold_few_at_a_time(spark):
+    """An Arrow batch would hold thousands of files at once; plain UDFs get them by the hundred."""
+    files = spark.createDataFrame([("file:/a.html", b"<p>a</p>")], "path string, content binary")
+    texts = [documents.html_text_clean(files), documents.html_text_actual(files), documents.page_lines(files)]
+    docs = spark.createDataFrame([("d", "One. Two.", "u", "p")], "doc_id string, content string, source_url string, source_path string")
+    pieces = [f(docs) for f in (chunking.chunk_fixed, chunking.chunk_packed, chunking.chunk_recursive)]
+    for frame in (*texts, *pieces):
+        plan = plan_text(frame)
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
