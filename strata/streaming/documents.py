@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators import chunking, documents
 from strata.plans.common import DEFAULT_RUN_TS, lakehouse
 from strata.sources.tables import table_scan
-from strata.streaming.sinks import read_output, table_stream, write_batch
+from strata.streaming.sinks import BYTES_PER_BATCH, read_output, table_stream, write_batch
 
 CHUNK_SCHEMA = ("chunk_id string, doc_id string, chunk_index int, chunk_text string, "
                 "chunk_char_count int, source_url string, source_path string, "
@@ -29,14 +29,13 @@ def start_document_stream(files: DataFrame, manifest: DataFrame, docs_path: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start chunking a streaming DataFrame of landed files."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        sources, _ = documents.successful_sources(manifest, batch)
+        docs = documents.document_table(sources, batch, run_ts).persist()  # parsed once for both tables
         try:
-            sources, _ = documents.successful_sources(manifest, batch)
-            docs = documents.document_table(sources, batch, run_ts)
             write_batch(docs, docs_path, batch_id)
             write_batch(chunking.chunk_table(docs, run_ts), chunks_path, batch_id)
         finally:
-            batch.unpersist()
+            docs.unpersist()
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -58,7 +57,7 @@ def documents_stream_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``landed_files`` through the document lane; return all chunk rows."""
     lake = lakehouse(spark, base_dir)
     query = start_document_stream(
-        table_stream(spark, f"{base_dir.rstrip('/')}/landed_files.parquet"),
+        table_stream(spark, f"{base_dir.rstrip('/')}/landed_files.parquet", bytes_per_batch=BYTES_PER_BATCH),
         table_scan(spark, base_dir, "file_manifest"),
         lake.path("stream/raw_docs"), lake.path("stream/chunked_docs"),
         lake.path("stream/_checkpoints/documents"))

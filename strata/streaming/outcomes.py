@@ -17,7 +17,7 @@ from strata.operators.conform import SILVER_OUTCOME_COLUMNS, conform_outcomes
 from strata.operators.quality import clean_rows, flag_rows, outcome_rules, quarantine_rows
 from strata.plans.common import lakehouse
 from strata.sources.tables import table_scan
-from strata.streaming.sinks import read_output, table_stream, write_batch
+from strata.streaming.sinks import BYTES_PER_BATCH, read_output, table_stream, write_batch
 
 
 def start_outcome_silver_stream(rows: DataFrame, clean_path: str, quarantine_path: str,
@@ -44,7 +44,7 @@ def outcomes_stream_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     clean output. A rerun resumes from the checkpoint and adds nothing."""
     lake = lakehouse(spark, base_dir)
     query = start_outcome_silver_stream(
-        table_stream(spark, f"{base_dir.rstrip('/')}/outcome_records.parquet"),
+        table_stream(spark, f"{base_dir.rstrip('/')}/outcome_records.parquet", bytes_per_batch=BYTES_PER_BATCH),
         lake.path("stream/silver_outcomes"), lake.path("stream/outcome_quarantine"),
         lake.path("stream/_checkpoints/outcomes_silver"))
     query.awaitTermination()

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 STREAM_COLUMN = "stream_id"
 BATCH_COLUMN = "batch_id"
+# Stored size of the files that a job's micro-batch reads: enough work for many cores at once.
+BYTES_PER_BATCH = 1 << 30
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -40,14 +42,16 @@ def read_output(spark, path: str, schema: str | None = None) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def table_stream(spark: SparkSession, path: str, pattern: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """The rows of a Parquet table as a stream, a few files at a time. The table is a single file,
-    or a folder of files of which those are read whose names match ``pattern``."""
+def table_stream(spark: SparkSession, path: str, pattern: str = "*", files_per_batch: int = 1,
+                 bytes_per_batch: int | None = None) -> DataFrame:
+    """The rows of a Parquet table as a stream: ``files_per_batch`` files at a time or, if given,
+    as many as make up ``bytes_per_batch`` (at least one). The table is a single file, or a folder
+    of files of which those are read whose names match ``pattern``."""
     path = path.rstrip("/")
     schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
     folder, _, name = path.rpartition("/")
     file = spark.read.format("binaryFile").load(path).select("path").first()
     if file is not None and file["path"].endswith(f"/{name}"):
         path, pattern = folder, name  # a stream reads folders only
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).option(*limit).parquet(path)

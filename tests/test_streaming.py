@@ -16,6 +16,7 @@ from strata.operators.conform import SILVER_OUTCOME_COLUMNS, conform_outcomes
 from strata.operators.quality import clean_rows, flag_rows, outcome_rules
 from strata.plans import documents as doc_jobs
 from strata.plans import structured
+from strata.plans.common import lakehouse
 from strata.streaming import documents as doc_stream
 from strata.streaming import outcomes as out_stream
 from strata.streaming import sinks
@@ -131,3 +132,12 @@ def test_a_source_landed_twice_in_different_batches_is_one_document(spark):
     want = doc_jobs.chunk_table(spark, folder)
     assert _multiset(found, want.columns) == _multiset(want, want.columns)
     assert {r["chunk_text"] for r in found.collect()} == {"first", "other"}
+
+
+def test_document_stream_reads_small_files_together(spark, odd):
+    folder = tempfile.mkdtemp(prefix="stream-batches-")
+    spark.read.parquet(f"{odd}/landed_files.parquet").repartition(3).write.parquet(f"{folder}/landed_files.parquet")
+    shutil.copy(f"{odd}/file_manifest.parquet", folder)
+    doc_stream.documents_stream_chunks(spark, folder)
+    commits = lakehouse(spark, folder).path("stream/_checkpoints/documents/commits")
+    assert len(glob.glob(f"{commits.removeprefix('file:')}/[0-9]*")) == 1
