@@ -51,7 +51,7 @@ def test_bronze_scan_reads_only_needed_columns(spark, sf001):
 def test_dashboards_reuse_stored_gold_until_its_inputs_change(spark, odd):
     folder = tempfile.mkdtemp(prefix="gold-reuse-")
     for name in ("outcome_records", "acs_responses"):
-        shutil.copy(f"{odd}/{name}.parquet", folder)
+        shutil.copyfile(f"{odd}/{name}.parquet", f"{folder}/{name}.parquet")  # writable, unlike its source
     first = dashboard.kpi_by_measure(spark, folder)
     second = plan_text(dashboard.kpi_tile(spark, folder))
     assert "Join" not in second and "PartitionFilters: [isnotnull(measure_id" in second
