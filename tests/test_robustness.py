@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from strata.functions import text
 from strata.functions.text import CODE_ELEMENTS, strip_unicode, tags_to_space, without_elements
 from strata.operators import chunking, documents
 from strata.operators.chunking import chunk_fixed
@@ -68,3 +70,24 @@ def test_python_steps_on_whole_files_hold_few_at_a_time(spark):
     for frame in (*texts, *pieces):
         plan = plan_text(frame)
         assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_text_and_chunks_of_a_file_take_one_python_step(spark):
+    """Two steps send every text back and forth, and a filter on the chunks makes each of them twice."""
+    files = spark.createDataFrame([("file:/a.html", b"<p>a</p>")], "path string, content binary")
+    sources = spark.createDataFrame([("a.html", "u", "/a.html")], "filename string, url string, local_path string")
+    at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    chunks = chunking.chunk_table(documents.document_table(sources, files, at), at)
+    assert plan_text(chunks).count("BatchEvalPython") == 1
+    assert [(r["chunk_index"], r["chunk_text"]) for r in chunks.collect()] == [(0, "a")]
+
+
+def test_document_text_decodes_as_the_column_functions_do(spark):
+    """The bytes are made up for the test: cut and overlong sequences, surrogates, U+FFFD and all line ends."""
+    odd = [b"", b" \xc2\xa0a\r\nb\rc\n\xe3\x80\x80", b"a\xe2\x82b\xf0\x9f\x98c\xc0\xafd\xed\xa0\x80e\xf4\x90\x80\x80f",
+           "\uFEFFx\uFFFDy\u2028".encode(), b"a\x00b\x1f", b"<p>a&amp\r\nb &lt;\xff i</p\r\n>\xe9", b"\xf0\x90\x80<b>\xe0\x80\x80</b>", None]
+    rows = spark.createDataFrame([(v,) for v in odd], "v binary")
+    for pdf, expected in ((True, text.strip_unicode(text.decode_utf8("v", normalize_newlines=False))),
+                          (False, text.html_visible_text(text.decode_utf8("v")))):
+        found = rows.select(text.document_text("v", F.lit(pdf)).alias("found"), expected.alias("expected")).collect()
+        assert [r["found"] for r in found] == [r["expected"] for r in found]
